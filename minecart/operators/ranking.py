@@ -40,3 +40,39 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return (df.withColumn("_one", F.lit(1))
             .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
             .drop("_one"))
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
+    """Number rows 1..N in a total order without a single-partition window.
+
+    The frame is range-partitioned and sorted, each row is tagged with its
+    partition index and the result is checkpointed to the shared checkpoint
+    folder, so partition boundaries are fixed.  One count per partition gives
+    each partition's offset (a table with one row per partition, safe to
+    broadcast), and the row number is the offset plus the position within the
+    partition.  ``order`` must be a total order (end with a unique key).
+    """
+    from minecart.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid").orderBy(*order)
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col("_off") + F.row_number().over(within))
+            .drop("_pid", "_off"))
+
+
+def ntile_of(row_no: Column, total: Column, n: int) -> Column:
+    """Group 1..n of the row numbered ``row_no`` (1-based) out of ``total`` rows.
+
+    Groups differ in size by at most one and earlier groups take the extra
+    rows, as SQL ``ntile`` does.
+    """
+    q = F.floor(total / n)
+    r = total - q * n
+    big = r * (q + 1)
+    return F.when(row_no <= big, F.floor((row_no - 1) / (q + 1)) + 1).otherwise(
+        r + F.floor((row_no - big - 1) / q) + 1).cast("int")
