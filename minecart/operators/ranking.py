@@ -42,27 +42,36 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
             .drop("_one"))
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
-    """Number rows 1..N in a total order without a single-partition window.
+def running_totals(df: DataFrame, order: list[Column], cols: list[str], prefix: str = "cum_") -> DataFrame:
+    """Add ``<prefix><col>``: the sum of ``col`` over all rows up to and
+    including this one in a total order, without a single-partition window.
 
     The frame is range-partitioned and sorted, each row is tagged with its
     partition index and the result is checkpointed to the shared checkpoint
-    folder, so partition boundaries are fixed.  One count per partition gives
-    each partition's offset (a table with one row per partition, safe to
-    broadcast), and the row number is the offset plus the position within the
-    partition.  ``order`` must be a total order (end with a unique key).
+    folder, so partition boundaries are fixed.  Per-partition sums (one row
+    per partition, safe to broadcast) give each partition's offset, and each
+    running total is that offset plus a running sum within the partition.
+    ``order`` must be a total order (end with a unique key).
     """
     from minecart.session import checkpoint_dir
 
     checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    parts = tagged.groupBy("_pid").agg(*[F.sum(c).alias(f"_p_{c}") for c in cols])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_pid").orderBy(*order)
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.col("_off") + F.row_number().over(within))
-            .drop("_pid", "_off"))
+    offsets = parts.select("_pid", *[F.coalesce(F.sum(f"_p_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                     for c in cols])
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = tagged.join(F.broadcast(offsets), "_pid")
+    for c in cols:
+        out = out.withColumn(prefix + c, F.col(f"_o_{c}") + F.sum(c).over(within)).drop(f"_o_{c}")
+    return out.drop("_pid")
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
+    """Number rows 1..N in a total order (see ``running_totals``)."""
+    return (running_totals(df.withColumn("_one", F.lit(1)), order, ["_one"], prefix="_rn")
+            .withColumnRenamed("_rn_one", name).drop("_one"))
 
 
 def ntile_of(row_no: Column, total: Column, n: int) -> Column:
