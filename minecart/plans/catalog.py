@@ -5,7 +5,6 @@ Cleaning rules, price validation, encoders and data-quality reports.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -216,5 +215,3 @@ def referential_integrity(spark: SparkSession, base: str) -> DataFrame:
             F.sum(F.when(orphan, 1).otherwise(0)).cast("bigint").alias("n_orphan_keys")))
     return reduce(DataFrame.unionByName, parts)
 
-
-del os
