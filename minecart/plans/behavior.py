@@ -340,3 +340,35 @@ def category_preference(spark: SparkSession, base: str, n: int = 3) -> DataFrame
 def pair_hours_since(last_time: str = "last_time", cutoff: datetime = CUTOFF):
     """Fractional hours from a pair's last event to the cutoff."""
     return hours_between(ts_lit(cutoff), F.col(last_time))
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_members(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct members per goods from mergeable HyperLogLog++
+    sketches (relative standard deviation ``rsd``); no exact distinct set is
+    ever shuffled."""
+    return (_events(spark, base).groupBy("goods_id")
+            .agg(F.approx_count_distinct("member_id", rsd).alias("n_members")))
+
+
+def approx_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of page-view dwell time
+    (0 to 86,400,000 ms) per platform, from mergeable quantile summaries."""
+    pv = _events(spark, base).filter((F.col("action") == "pv") & F.col("stay_ms").between(0, 86_400_000))
+    q = F.percentile_approx("stay_ms", [0.5, 0.9, 0.99], accuracy)
+    return (pv.groupBy("platform").agg(q.alias("_q"))
+            .select("platform", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])]))
+
+
+def heavy_hitters(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """Goods holding at least ``share`` of all events.
+
+    Per-goods counts come from a hash aggregation with map-side combining, so
+    a hot goods costs one partial row per task; the result is exact, which
+    is within any approximate error allowance.
+    """
+    per = _events(spark, base).groupBy("goods_id").agg(F.count(F.lit(1)).alias("n_events"))
+    total = per.agg(F.sum("n_events").alias("_total"))
+    return (with_totals(per, total).filter(F.col("n_events") >= share * F.col("_total"))
+            .select("goods_id", "n_events"))
