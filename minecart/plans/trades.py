@@ -19,13 +19,14 @@ from minecart.sources.trades import (PAID_STATUSES, TRADE_COLUMNS, current_trade
                                      paid_trades)
 
 MONEY = T.DecimalType(22, 2)
-ZERO_MONEY = F.lit(0).cast(MONEY)
+def _zero_money() -> F.Column:
+    return F.lit(0).cast(MONEY)
 
 LABEL_CUTOFF = datetime(2026, 5, 18)
 
 
 def _money_sum(col: str) -> F.Column:
-    return F.coalesce(F.sum(col), ZERO_MONEY).cast(MONEY)
+    return F.coalesce(F.sum(col), _zero_money()).cast(MONEY)
 
 
 # ---------------------------------------------------------------- current state
@@ -45,9 +46,9 @@ def member_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
     refunded = F.col("status") == "refunded"
     return tr.groupBy("member_id").agg(
         F.sum(F.when(paid, 1).otherwise(0)).cast("bigint").alias("n_paid"),
-        F.coalesce(F.sum(F.when(paid, F.col("pay_amount"))), ZERO_MONEY).cast(MONEY).alias("paid_total"),
+        F.coalesce(F.sum(F.when(paid, F.col("pay_amount"))), _zero_money()).cast(MONEY).alias("paid_total"),
         F.sum(F.when(refunded, 1).otherwise(0)).cast("bigint").alias("n_refunded"),
-        F.coalesce(F.sum(F.when(refunded, F.col("pay_amount"))), ZERO_MONEY).cast(MONEY).alias("refunded_total"))
+        F.coalesce(F.sum(F.when(refunded, F.col("pay_amount"))), _zero_money()).cast(MONEY).alias("refunded_total"))
 
 
 def history_features(spark: SparkSession, base: str, cutoff: datetime = LABEL_CUTOFF) -> DataFrame:
@@ -119,7 +120,7 @@ def moving_average_gmv(spark: SparkSession, base: str, start: datetime = LOG_STA
     cats = daily.select("category_id").distinct()
     days = cats.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
     grid = (days.join(daily, ["category_id", "day"], "left")
-            .withColumn("gmv", F.coalesce("gmv", ZERO_MONEY).cast(MONEY)))
+            .withColumn("gmv", F.coalesce("gmv", _zero_money()).cast(MONEY)))
     w = Window.partitionBy("category_id").orderBy("day").rowsBetween(-6, 0)
     dn = F.datediff("day", F.lit(first))
     return grid.withColumn("ma7", F.when(dn >= 6, F.avg(F.col("gmv").cast("double")).over(w)))
@@ -133,7 +134,7 @@ def gmv_anomaly(spark: SparkSession, base: str, start: datetime = LOG_START, end
     tr = paid_trades(Tables(spark, base).trades)
     daily = tr.groupBy(utc_date("created_at").alias("day")).agg(F.sum("pay_amount").alias("gmv"))
     cal = (tr.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")))
-    series = cal.join(daily, "day", "left").withColumn("gmv", F.coalesce("gmv", ZERO_MONEY).cast(MONEY))
+    series = cal.join(daily, "day", "left").withColumn("gmv", F.coalesce("gmv", _zero_money()).cast(MONEY))
     # The calendar has one row per day of the window: a few hundred rows at most.
     w = Window.orderBy("day").rowsBetween(-lookback, -1)
     g = F.col("gmv").cast("double")
@@ -217,7 +218,7 @@ def category_rollup_gmv(spark: SparkSession, base: str) -> DataFrame:
               .groupBy(F.col("ancestor").alias("category_id"))
               .agg(F.sum("gmv").alias("gmv"), F.sum("n").alias("n_trades")))
     return (t.categories.select("category_id").distinct().join(rolled, "category_id", "left")
-            .select("category_id", F.coalesce("gmv", ZERO_MONEY).cast(MONEY).alias("gmv"),
+            .select("category_id", F.coalesce("gmv", _zero_money()).cast(MONEY).alias("gmv"),
                     F.coalesce("n_trades", F.lit(0)).cast("bigint").alias("n_trades")))
 
 
@@ -248,8 +249,8 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
     apr = (d >= F.lit(date(2026, 4, 1))) & (d < F.lit(date(2026, 5, 1)))
     may = (d >= F.lit(date(2026, 5, 1))) & (d < F.lit(date(2026, 6, 1)))
     per = (tr.filter(apr | may).groupBy("member_id")
-           .agg(F.coalesce(F.sum(F.when(apr, F.col("pay_amount"))), ZERO_MONEY).cast("double").alias("pred"),
-                F.coalesce(F.sum(F.when(may, F.col("pay_amount"))), ZERO_MONEY).cast("double").alias("actual"))
+           .agg(F.coalesce(F.sum(F.when(apr, F.col("pay_amount"))), _zero_money()).cast("double").alias("pred"),
+                F.coalesce(F.sum(F.when(may, F.col("pay_amount"))), _zero_money()).cast("double").alias("actual"))
            .filter((F.col("pred") > 0) | (F.col("actual") > 0)))
     return regression_summary(per, "actual", "pred")
 

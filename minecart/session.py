@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on: adaptive execution re-plans
@@ -14,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -29,17 +32,22 @@ def build_session(app_name: str = "minecart", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The folder iterative jobs checkpoint to, from ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there so that a lost executor does not
-    force a recomputation from the first iteration.  The setting must point
-    at storage every executor can reach; no machine-local default is taken.
+    force a recomputation from the first iteration.  On a cluster the setting
+    must name storage every executor can reach, and an unset value is an
+    error.  Only a ``local`` master, where driver and executors share one
+    machine, gets a fresh temporary folder when the setting is unset.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = tempfile.mkdtemp(prefix="minecart-checkpoints-")
+    sc.setCheckpointDir(path)
     return path
