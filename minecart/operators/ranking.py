@@ -34,12 +34,13 @@ def top_n_per_group(df: DataFrame, group: list[str] | str, order: list[Column],
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row.
 
-    The one-row side is broadcast and matched on a constant key, so the large
-    side is neither shuffled nor collected.
+    Each column becomes a scalar subquery; Spark merges the subqueries of one
+    aggregate into a single computation and uses the result as a constant,
+    so the large side is neither joined, shuffled nor collected.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    for name in totals.columns:
+        df = df.withColumn(name, totals.select(name).scalar())
+    return df
 
 
 def running_totals(df: DataFrame, order: list[Column], cols: list[str], prefix: str = "cum_") -> DataFrame:
