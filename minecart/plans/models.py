@@ -470,10 +470,12 @@ def _horizon_rows(origins: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def _forecaster() -> Pipeline:
+    """Ridge regression solved in one pass over the (root, origin, step)
+    rows; the normal equations are only as wide as the feature list."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="_x"),
         LinearRegression(featuresCol="_x", labelCol="gmv", predictionCol="_pred", regParam=0.1,
-                         elasticNetParam=0.0, maxIter=100)])
+                         elasticNetParam=0.0, solver="normal")])
 
 
 def _fit_forecast(daily: DataFrame, until: date, horizon: int):
@@ -481,7 +483,7 @@ def _fit_forecast(daily: DataFrame, until: date, horizon: int):
     rows = _horizon_rows(_origin_features(daily), horizon)
     train = (rows.join(daily, ["root_category_id", "day"])
              .filter(F.col("day") < F.lit(until)))
-    return _forecaster().fit(train)
+    return _forecaster().fit(_persisted(train))
 
 
 def forecast_from(daily: DataFrame, origin: date, horizon: int = HORIZON) -> DataFrame:
@@ -496,7 +498,7 @@ def forecast_from(daily: DataFrame, origin: date, horizon: int = HORIZON) -> Dat
 
 def gmv_forecast(spark: SparkSession, base: str, end: datetime = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Daily paid GMV forecast per root category for the ``horizon`` days from ``end``."""
-    daily = root_daily_gmv(spark, base, end)
+    daily = _persisted(root_daily_gmv(spark, base, end))
     return forecast_from(daily, instant(end).date() - timedelta(days=1), horizon)
 
 
