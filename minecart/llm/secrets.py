@@ -218,11 +218,10 @@ def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """The documents with their secrets blacked out; columns and rows are those of the input."""
-    found = find_secrets(docs)
-    columns = [redacted(F.col("doc.text"), F.col("secrets")).alias(c) if c == "text" else F.col("doc").getField(c).alias(c)
-               for c in docs.columns]
-    return found.select(*columns)
+    """The documents with their secrets blacked out; rows and columns are those of the input, n_chars is renewed."""
+    clean = find_secrets(docs).withColumn("clean", redacted(F.col("doc.text"), F.col("secrets")))
+    renewed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return clean.select(*[renewed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def _of_kind(kind: str):
