@@ -34,6 +34,19 @@ TOKENIZER = "word_bpe_49k.json"
 MEMORY = 400_000
 
 
+# Text of which the normalizer changes nothing but white space and case.
+_LATIN = re.compile(r"[\t-\r\x20-\x7E\xA1-\xFF]*").fullmatch
+
+
+def _byte_symbols() -> dict[int, int]:
+    """Byte-level vocabularies write a byte that Latin-1 can print as itself, and the others from U+0100 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+BYTE_SYMBOLS = _byte_symbols()
+
+
 class BpeAutomaton:
     """Encoder and decoder of one tokenizer file with a BPE model."""
 
@@ -47,9 +60,9 @@ class BpeAutomaton:
         self._rules = Tokenizer.from_str(content)
         self._split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")"
                                  ) if self.special else None
-        # The normalizer turns every white space into a space, so that is all the word pattern has to exclude.
+        # The normalizer turns all other white space into spaces.
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._find_words = regex.compile(pattern.replace(r"\s", " ")).findall
+        self._find_words = regex.compile(pattern.replace(r"\s", r" \t-\r")).findall
         self._compile(model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model["merges"]])
         self._words: dict[str, tuple[int, ...]] = {}
 
@@ -87,37 +100,43 @@ class BpeAutomaton:
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Tokens of one pre-split word: the only path through the automaton that spells it."""
-        word = "".join(piece for piece, _ in self._rules.pre_tokenizer.pre_tokenize_str(word))  # bytes as symbols
+        word = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
         n, find, arcs = len(word), self._tokens.get, self._arcs
         if len(arcs) >= MEMORY:
             arcs.clear()
         if (whole := find(word + self.suffix, -1)) >= 0:
             return (whole,)
-        # Every beginning of the word has one path too: where it ends, and by which token.
-        start, last = [-1] * (n + 1), [-1] * (n + 1)
-        for i in range(n):
-            state = last[i]
-            for j in range(i + 1, n + 1):
+        # Try the longest token first, and step back where the automaton has no arc.  Every beginning of a
+        # word has one path too, so no place in it is reached twice.
+        path: list[int] = []
+        options: list[list[tuple[int, int]]] = []
+        i = 0
+        while i < n:
+            ahead = []
+            for j in range(i + 1, n):
                 token = find(word[i:j])
                 if token is None:
                     break
-                if j == n:
-                    token = find(word[i:] + self.suffix, -1)
-                if token < 0 or start[j] >= 0:
-                    continue
-                if i:
-                    key = state << 32 | token
-                    known = arcs.get(key)
-                    if known is None:
-                        known = arcs[key] = self._has(state, self._end, token)
-                    if not known:
-                        continue
-                start[j], last[j] = i, token
-        out, at = [], n
-        while at:
-            out.append(last[at])
-            at = start[at]
-        return tuple(reversed(out))
+                if token >= 0:
+                    ahead.append((j, token))
+            if (token := find(word[i:] + self.suffix, -1)) >= 0:
+                ahead.append((n, token))
+            options.append(ahead)
+            while True:
+                while not options[-1]:
+                    options.pop()
+                    path.pop()
+                i, token = options[-1].pop()
+                if not path:
+                    break
+                key = path[-1] << 32 | token
+                known = arcs.get(key)
+                if known is None:
+                    known = arcs[key] = self._has(path[-1], self._end, token)
+                if known:
+                    break
+            path.append(token)
+        return tuple(path)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null counts as empty."""
@@ -129,7 +148,8 @@ class BpeAutomaton:
                 continue
             if not part:
                 continue
-            for word in self._find_words(self._rules.normalizer.normalize_str(part)):
+            plain = part.lower() if _LATIN(part) else self._rules.normalizer.normalize_str(part)
+            for word in self._find_words(plain):
                 found = known.get(word)
                 if found is None:
                     if len(known) >= MEMORY:
