@@ -160,7 +160,7 @@ class BpeAutomaton:
 
     def decode(self, ids) -> str:
         """The labels of a path's arcs, joined by spaces as the tokenizer has no decoder of its own."""
-        return " ".join(map(self.labels.__getitem__, ids))
+        return " ".join(map(self.labels.__getitem__, np.asarray(ids).tolist()))
 
 
 @lru_cache(maxsize=2)
