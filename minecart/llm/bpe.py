@@ -31,7 +31,7 @@ from minecart.llm.expressions import read_table
 #: File of the tokenizer in the tokenizer folder.
 TOKENIZER = "word_bpe_49k.json"
 #: Words and arcs remembered by a task.
-MEMORY = 400_000
+MEMORY = 200_000
 
 
 # Text of which the normalizer changes nothing but white space and case.

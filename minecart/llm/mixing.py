@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from minecart.llm.expressions import read_table, word_count
+from minecart.llm.expressions import read_table, settled, word_count
 from minecart.session import checkpoint_dir
 
 #: Weights given to the sources in ascending order of their names, repeating.
@@ -113,6 +113,6 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """
     checkpoint_dir(spark)
     sizes = (read_table(spark, folder, "documents")
-             .select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint())
+             .select("doc_id", "source", word_count(F.col("text")).alias("size")).transform(settled))
     mixed = mix_sources(sizes, F.col("size"), F.col("source"), [F.col("doc_id")])
     return mixed.select("doc.doc_id", "size", "source_size", "target", "taken")

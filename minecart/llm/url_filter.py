@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minecart.llm.expressions import let, read_table
+from minecart.llm.expressions import let, read_table, settled
 from minecart.session import checkpoint_dir
 
 #: (host, path, verdict)
@@ -92,7 +92,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     spark = listed.sparkSession
     checkpoint_dir(spark)
     cascade = Cascade()
-    sides = [listed.checkpoint(), universe.join(listed, "key", "left_anti").checkpoint()]
+    sides = [listed.transform(settled), universe.join(listed, "key", "left_anti").transform(settled)]
     counts = [side.count() for side in sides]
     level = 0
     while counts[level % 2]:
@@ -101,7 +101,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         cascade.levels.append(_bloom(sides[level % 2], inside, level, rate))
         other = 1 - level % 2
         passing = _passing(spark.sparkContext.broadcast(cascade), level)
-        sides[other] = sides[other].filter(passing("key")).checkpoint()
+        sides[other] = sides[other].filter(passing("key")).transform(settled)
         counts[other] = sides[other].count()
         level += 1
     return cascade
@@ -143,7 +143,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, default: str = D
                  .otherwise(F.array().cast("array<string>"))))
     universe = keyed.select(F.explode("keys").alias("k")).select(F.xxhash64("k").alias("key")).distinct()
     checkpoint_dir(spark)
-    universe = universe.checkpoint()
+    universe = universe.transform(settled)
     verdicts = sorted(set(table.values()))
     cascades: list[Broadcast] = []
     for verdict in verdicts:
