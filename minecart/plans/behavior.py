@@ -23,8 +23,8 @@ from minecart.sources.tables import Tables
 _MICROS_PER_SECOND = 1_000_000
 
 
-def _events(spark: SparkSession, base: str) -> DataFrame:
-    return valid_events(Tables(spark, base).behavior_log)
+def _events(spark: SparkSession, base: str, start: datetime = LOG_START) -> DataFrame:
+    return valid_events(Tables(spark, base).behavior_log, start=start)
 
 
 # ---------------------------------------------------------------- ingest
@@ -261,8 +261,7 @@ def member_action_windows(spark: SparkSession, base: str, cutoff: datetime = CUT
     """
     longest = max(windows)
     day0 = instant(cutoff).date()
-    ev = (_events(spark, base).filter(F.col("event_time") >= ts_lit(days_before(cutoff, longest)))
-          .filter(F.col("event_time") < ts_lit(cutoff))
+    ev = (_events(spark, base, days_before(cutoff, longest)).filter(F.col("event_time") < ts_lit(cutoff))
           .groupBy("member_id", "action", "goods_id", utc_date("event_time").alias("d"))
           .agg(F.count(F.lit(1)).alias("c")))
     ago = F.datediff(F.lit(day0), F.col("d"))
@@ -302,7 +301,7 @@ def lag_features(spark: SparkSession, base: str, start: datetime = LOG_START) ->
 def goods_popularity(spark: SparkSession, base: str, cutoff: datetime = CUTOFF, days: int = 7) -> DataFrame:
     """Goods seen in the last ``days`` days before ``cutoff``: views, carts,
     buys, distinct members, and the dense rank by views."""
-    ev = _events(spark, base).filter(F.col("event_time") >= ts_lit(days_before(cutoff, days)))
+    ev = _events(spark, base, days_before(cutoff, days))
 
     def n(action):
         return F.sum(F.when(F.col("action") == action, 1).otherwise(0)).cast("bigint")

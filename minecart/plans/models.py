@@ -15,7 +15,6 @@ makes the same input and settings give the same output.
 
 from __future__ import annotations
 
-import csv
 import os
 from datetime import date, datetime, timedelta
 
@@ -306,10 +305,8 @@ def run_purchase_submission(spark: SparkSession, base: str, out: str, cutoff: da
     auc = auc_with_ties(_scores(model, held)).first()["auc"]
     positives = held.filter(F.col("label") == 1).count()
     report = {"holdout_auc": auc, "holdout_positives": positives}
-    with open(os.path.join(out, "holdout_report.csv"), "w", newline="") as f:
-        w = csv.writer(f)
-        w.writerow(report.keys())
-        w.writerow(report.values())
+    (spark.createDataFrame([(auc, positives)], "holdout_auc double, holdout_positives bigint").coalesce(1)
+     .write.mode("overwrite").option("header", True).csv(os.path.join(out, "holdout_report.csv")))
     return report
 
 
@@ -390,6 +387,7 @@ def regress_holdout(spark: SparkSession, base: str, holdout_fold: int = 0) -> di
 
 # ---------------------------------------------------------------- member segments
 
+SEGMENT_PARTITIONS = 64
 SEGMENT_FEATURES = ["n_pv", "n_fav", "n_cart", "n_buy", "active_days", "n_paid", "paid_spend", "level"]
 
 
@@ -417,8 +415,13 @@ def member_clusters(spark: SparkSession, base: str, k: int = 8, cutoff: datetime
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=SEED, maxIter=50)])
-    table = _persisted(table)
-    return pipeline.fit(table).transform(table).select("member_id", F.col("cluster").cast("int"))
+    # A fixed number of sorted partitions gives k-means the same start however
+    # the session shuffles; clusters are numbered by their centres.
+    table = _persisted(table.repartition(SEGMENT_PARTITIONS, "member_id").sortWithinPartitions("member_id"))
+    model = pipeline.fit(table)
+    centres = [tuple(c) for c in model.stages[-1].clusterCenters()]
+    number = F.array(*[F.lit(sorted(centres).index(c)) for c in centres])
+    return model.transform(table).select("member_id", F.get(number, F.col("cluster")).cast("int").alias("cluster"))
 
 
 # ---------------------------------------------------------------- GMV forecast
@@ -460,11 +463,11 @@ def _origin_features(daily: DataFrame) -> DataFrame:
 
 
 def _horizon_rows(origins: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """One row per origin and step h = 1..horizon; ``same_weekday`` is the
-    value seven days before the target day, known at the origin."""
+    """One row per origin and step h = 1..horizon; ``same_weekday`` is the last
+    value of the target's weekday that is known at the origin."""
     h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
     rows = origins.select("*", h)
-    same = F.coalesce(F.element_at("last_7", F.col("horizon")), F.col("mean_7"))
+    same = F.coalesce(F.element_at("last_7", F.pmod(F.col("horizon") - 1, F.lit(7)) + 1), F.col("mean_7"))
     return rows.select("root_category_id", "origin", F.date_add("origin", F.col("horizon")).alias("day"),
                        "mean_28", "mean_7", same.alias("same_weekday"), F.col("horizon").cast("double"))
 

@@ -123,8 +123,7 @@ def popular_recall(spark: SparkSession, base: str, cutoff: datetime = CUTOFF, da
     """Per category, the ``top`` goods with most distinct viewers in the last
     ``days`` days, ties by goods id."""
     t = Tables(spark, base)
-    pv = (valid_events(t.behavior_log)
-          .filter((F.col("action") == "pv") & (F.col("event_time") >= ts_lit(days_before(cutoff, days))))
+    pv = (valid_events(t.behavior_log, start=days_before(cutoff, days)).filter(F.col("action") == "pv")
           .groupBy("goods_id").agg(F.countDistinct("member_id").alias("n_members")))
     per = pv.join(t.goods.select("goods_id", "category_id"), "goods_id")
     return (top_n_per_group(per, "category_id", [F.col("n_members").desc(), F.col("goods_id").asc()], top)
@@ -132,12 +131,15 @@ def popular_recall(spark: SparkSession, base: str, cutoff: datetime = CUTOFF, da
 
 
 def als_recommend(spark: SparkSession, base: str, cutoff: datetime = CUTOFF, top: int = 10, rank: int = 32,
-                  max_iter: int = 15, reg: float = 0.05, alpha: float = 10.0, seed: int = 42) -> DataFrame:
+                  max_iter: int = 15, reg: float = 0.05, alpha: float = 10.0, seed: int = 42,
+                  popular: int = 6) -> DataFrame:
     """Top ``top`` goods per sampled member from an implicit-feedback ALS model.
 
     Feedback is the action-weighted event count per member and goods.  ALS
     needs integer ids, so members and goods are numbered by a distributed
-    row numbering and mapped back after scoring.
+    row numbering and mapped back after scoring.  The ``popular`` goods with
+    most members lead every list, and the next ones complete the lists of
+    members without events.
     """
     t = Tables(spark, base)
     weight = F.create_map(*[x for k, v in ACTION_WEIGHTS.items() for x in (F.lit(k), F.lit(v))])
@@ -152,9 +154,18 @@ def als_recommend(spark: SparkSession, base: str, cutoff: datetime = CUTOFF, top
     wanted = (t.samples.select("member_id").distinct().join(users, "member_id")
               .select(F.col("_u").cast("int").alias("u")))
     recs = model.recommendForUserSubset(wanted, top).select("u", F.posexplode("recommendations").alias("_p", "_r"))
-    return (recs.join(users.select(F.col("_u").cast("int").alias("u"), "member_id"), "u")
-            .join(items.select(F.col("_g").cast("int").alias("_item"), "goods_id"), F.col("_r.g") == F.col("_item"))
-            .select("member_id", (F.col("_p") + 1).cast("int").alias("rank"), "goods_id"))
+    own = (recs.join(users.select(F.col("_u").cast("int").alias("u"), "member_id"), "u")
+           .join(items.select(F.col("_g").cast("int").alias("_item"), "goods_id"), F.col("_r.g") == F.col("_item"))
+           .select("member_id", "goods_id", F.col("_p").alias("place")))
+    seen = (fb.groupBy("goods_id").agg(F.count(F.lit(1)).alias("n_members"))
+            .orderBy(F.col("n_members").desc(), "goods_id").limit(top).collect())
+    common = F.array(*[F.struct(F.lit(r["goods_id"]).alias("goods_id"), F.lit(i - top if i < popular else i + top)
+                                .alias("place")) for i, r in enumerate(seen)])
+    listed = t.samples.select("member_id").distinct().select("member_id", F.explode(common).alias("c"))
+    places = (own.union(listed.select("member_id", "c.goods_id", "c.place")).groupBy("member_id", "goods_id")
+              .agg(F.min("place").alias("place")))
+    return (top_n_per_group(places, "member_id", [F.col("place"), F.col("goods_id")], top)
+            .select("member_id", "rank", "goods_id"))
 
 
 def goods_pagerank(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:

@@ -308,8 +308,8 @@ def classification_metrics(spark: SparkSession, base: str, cutoff: datetime = CU
     the 30 days before the cutoff' against train labels."""
     t = Tables(spark, base)
     tr = train_rows(t.samples)
-    carted = (valid_events(t.behavior_log)
-              .filter((F.col("action") == "cart") & _since(30, cutoff) & (F.col("event_time") < ts_lit(cutoff)))
+    carted = (valid_events(t.behavior_log, start=days_before(cutoff, 30))
+              .filter((F.col("action") == "cart") & (F.col("event_time") < ts_lit(cutoff)))
               .select("member_id", "goods_id").distinct().withColumn("prediction", F.lit(1)))
     rows = tr.join(carted, ["member_id", "goods_id"], "left").withColumn("prediction", F.coalesce("prediction", F.lit(0)))
     return classification_report(rows)

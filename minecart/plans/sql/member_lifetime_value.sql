@@ -10,4 +10,4 @@ SELECT member_id,
        CAST(coalesce(sum(pay_amount) FILTER (WHERE status IN ('paid', 'shipped', 'finished')), 0) AS DECIMAL(22, 2)) AS paid_total,
        count(*) FILTER (WHERE status = 'refunded') AS n_refunded,
        CAST(coalesce(sum(pay_amount) FILTER (WHERE status = 'refunded'), 0) AS DECIMAL(22, 2)) AS refunded_total
-FROM cur WHERE pay_amount IS NOT NULL GROUP BY member_id
+FROM cur GROUP BY member_id HAVING count(pay_amount) > 0

@@ -41,14 +41,15 @@ def merge_trade_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def member_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
     """Per member with a priced current trade: paid and refunded counts and sums."""
-    tr = current_trades(Tables(spark, base).trades).filter(F.col("pay_amount").isNotNull())
+    tr = current_trades(Tables(spark, base).trades)
     paid = F.col("status").isin(PAID_STATUSES)
     refunded = F.col("status") == "refunded"
     return tr.groupBy("member_id").agg(
         F.sum(F.when(paid, 1).otherwise(0)).cast("bigint").alias("n_paid"),
         F.coalesce(F.sum(F.when(paid, F.col("pay_amount"))), _zero_money()).cast(MONEY).alias("paid_total"),
         F.sum(F.when(refunded, 1).otherwise(0)).cast("bigint").alias("n_refunded"),
-        F.coalesce(F.sum(F.when(refunded, F.col("pay_amount"))), _zero_money()).cast(MONEY).alias("refunded_total"))
+        F.coalesce(F.sum(F.when(refunded, F.col("pay_amount"))), _zero_money()).cast(MONEY).alias("refunded_total"),
+        F.count("pay_amount").alias("_priced")).filter("_priced > 0").drop("_priced")
 
 
 def history_features(spark: SparkSession, base: str, cutoff: datetime = LABEL_CUTOFF) -> DataFrame:
