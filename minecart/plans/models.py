@@ -64,7 +64,7 @@ def model_columns(features: DataFrame) -> DataFrame:
 def sample_model_table(spark: SparkSession, base: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """All samples with model inputs and their member fold."""
     t = Tables(spark, base)
-    feats = sample_features(t.samples, valid_events(t.behavior_log), t.members, t.goods, cutoff)
+    feats = sample_features(t.samples, t.behavior_log, t.members, t.goods, cutoff)
     return member_folds(model_columns(feats))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from minecart.functions.hashing import hash_bucket, seeded_hash
 from minecart.functions.time import CUTOFF, days_before, hours_between, ts_lit
 from minecart.operators.ranking import running_totals, global_row_number, with_totals
-from minecart.sources.events import valid_events
+from minecart.session import settled
+from minecart.sources.events import ACTIONS, coded_events, valid_events
 from minecart.sources.tables import Tables
 
 N_FOLDS = 5
@@ -70,32 +71,28 @@ FEATURE_COLUMNS = ["m_pv_7d", "m_cart_7d", "m_buy_30d", "g_pv_7d", "g_buy_30d",
                    "p_cart_30d", "p_hours_since", "level", "price"]
 
 
-def sample_features(samples: DataFrame, events: DataFrame, members: DataFrame, goods: DataFrame,
+def sample_features(samples: DataFrame, log: DataFrame, members: DataFrame, goods: DataFrame,
                     cutoff: datetime = CUTOFF) -> DataFrame:
     """Join samples with member, goods and member-goods behaviour features
-    computed from events strictly before ``cutoff``.
+    computed from the raw log's valid events strictly before ``cutoff``.
 
     Member and goods windows: pv and cart over 7 days, buy over 30 days;
     pair counts over 30 days; hours since the pair's last event; member level;
-    goods price when valid.  Counts are 0, never null.  Each feature family is
-    aggregated on its own key before the join, so the hot flash-sale goods
-    contributes one row to the goods join however many events it has.
+    goods price when valid.  Counts are 0, never null.  The log is read and
+    de-duplicated once, into one row per pair; member and goods counts are sums
+    of those, so the hot flash-sale goods contributes one row to the goods join
+    however many events it has.
     """
-    ev = events.filter(F.col("event_time") < ts_lit(cutoff)).select("member_id", "goods_id", "action", "event_time")
-    a = F.col("action")
-    recent = ev.filter(_since(30, cutoff))
-    m = recent.groupBy("member_id").agg(
-        _count_if((a == "pv") & _since(7, cutoff)).alias("m_pv_7d"),
-        _count_if((a == "cart") & _since(7, cutoff)).alias("m_cart_7d"),
-        _count_if(a == "buy").alias("m_buy_30d"))
-    g = recent.groupBy("goods_id").agg(
-        _count_if((a == "pv") & _since(7, cutoff)).alias("g_pv_7d"),
-        _count_if(a == "buy").alias("g_buy_30d"))
-    p = ev.groupBy("member_id", "goods_id").agg(
-        _count_if((a == "pv") & _since(30, cutoff)).alias("p_pv_30d"),
-        _count_if((a == "fav") & _since(30, cutoff)).alias("p_fav_30d"),
-        _count_if((a == "cart") & _since(30, cutoff)).alias("p_cart_30d"),
-        F.max("event_time").alias("_last"))
+    def count(action: str, days: int) -> Column:
+        is_action = F.col("code") == ACTIONS.index(action) + 1
+        return _count_if(is_action & _since(days, cutoff)).alias(f"{action}_{days}d")
+
+    pairs = settled(coded_events(log, end=min(cutoff, CUTOFF)).groupBy("member_id", "goods_id").agg(
+        count("pv", 7), count("cart", 7), count("buy", 30), count("pv", 30), count("fav", 30), count("cart", 30),
+        F.max("event_time").alias("_last")))
+    m = pairs.groupBy("member_id").agg(*[F.sum(c).alias(f"m_{c}") for c in ("pv_7d", "cart_7d", "buy_30d")])
+    g = pairs.groupBy("goods_id").agg(*[F.sum(c).alias(f"g_{c}") for c in ("pv_7d", "buy_30d")])
+    p = pairs.select("member_id", "goods_id", "_last", *[F.col(c).alias(f"p_{c}") for c in ("pv_30d", "fav_30d", "cart_30d")])
     price = F.when((F.col("price") > 0) & (F.col("price") < 1_000_000), F.col("price"))
     out = (samples.select("sample_id", "member_id", "goods_id", "split", "label")
            .join(m, "member_id", "left").join(g, "goods_id", "left")
@@ -112,7 +109,7 @@ def sample_features(samples: DataFrame, events: DataFrame, members: DataFrame, g
 def training_features(spark: SparkSession, base: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """``sample_features`` over the raw tables of a data folder."""
     t = Tables(spark, base)
-    return sample_features(t.samples, valid_events(t.behavior_log), t.members, t.goods, cutoff)
+    return sample_features(t.samples, t.behavior_log, t.members, t.goods, cutoff)
 
 
 def build_training_set(spark: SparkSession, base: str, cutoff: datetime = CUTOFF) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on: adaptive execution re-plans
 # joins and coalesces small shuffles, skew-join splitting handles the hot
@@ -51,3 +51,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         path = tempfile.mkdtemp(prefix="minecart-checkpoints-")
     sc.setCheckpointDir(path)
     return path
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and keep it in the checkpoint folder.
+
+    A checkpoint alone runs its plan twice, first to count and then to write.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist()
+    saved = kept.checkpoint()
+    kept.unpersist()
+    return saved

@@ -53,6 +53,17 @@ def valid_events(raw: DataFrame, start: datetime = LOG_START, end: datetime = CU
             .dropDuplicates(["log_id"]))
 
 
+def coded_events(raw: DataFrame, start: datetime = LOG_START, end: datetime = CUTOFF) -> DataFrame:
+    """``valid_events`` for counting: ids, time and the action's place in ACTIONS, from 1.
+
+    All columns have a fixed width, so the de-duplication needs no sort.
+    """
+    code = F.array_position(F.array(*map(F.lit, ACTIONS)), norm_action()).cast("int")
+    return (raw.filter(in_window(start, end) & norm_action().isin(ACTIONS))
+            .select("log_id", "member_id", "goods_id", "event_time", code.alias("code"))
+            .dropDuplicates(["log_id"]))
+
+
 def invalid_reason(start: datetime = LOG_START, end: datetime = CUTOFF) -> Column:
     """Why a raw event is rejected, or null when it is valid."""
     t = F.col("event_time")
