@@ -29,14 +29,3 @@ def word_count(text: Column) -> Column:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def settled(df: DataFrame) -> DataFrame:
-    """Checkpoint a DataFrame to the shared folder, computing it once.
-
-    A checkpoint alone runs its plan twice, first to count and then to write.
-    """
-    kept = df.persist()
-    saved = kept.checkpoint()
-    kept.unpersist()
-    return saved

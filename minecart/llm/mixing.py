@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from minecart.llm.expressions import read_table, settled, word_count
-from minecart.session import checkpoint_dir
+from minecart.llm.expressions import read_table, word_count
+from minecart.session import checkpoint_dir, settled
 
 #: Weights given to the sources in ascending order of their names, repeating.
 WEIGHTS = (3, 1, 2)

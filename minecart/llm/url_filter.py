@@ -21,8 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minecart.llm.expressions import let, read_table, settled
-from minecart.session import checkpoint_dir
+from minecart.llm.expressions import let, read_table
+from minecart.session import checkpoint_dir, settled
 
 #: (host, path, verdict)
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
