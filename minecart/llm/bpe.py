@@ -16,10 +16,13 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +35,8 @@ from minecart.llm.expressions import read_table
 TOKENIZER = "word_bpe_49k.json"
 #: Words and arcs remembered by a task.
 MEMORY = 200_000
-
+#: Rows of an Arrow batch that are Python objects at one time.
+SLICE = 256
 
 # Text of which the normalizer changes nothing but white space and case.
 _LATIN = re.compile(r"[\t-\r\x20-\x7E\xA1-\xFF]*").fullmatch
@@ -47,6 +51,31 @@ def _byte_symbols() -> dict[int, int]:
 BYTE_SYMBOLS = _byte_symbols()
 
 
+class _Arcs(dict):
+    """Whether the finished automaton has an arc, by state (-1 is the start) and token; found when first asked for."""
+
+    def __init__(self, automaton: BpeAutomaton):
+        super().__init__()
+        self._automaton = automaton
+
+    def __missing__(self, key: int) -> bool:
+        state, token = key >> 32, key & 0xFFFFFFFF
+        self[key] = found = state < 0 or self._automaton.has_arc(state, token)
+        return found
+
+
+class _Words(dict):
+    """Token ids of words as 32-bit numbers in bytes, found when first asked for."""
+
+    def __init__(self, automaton: BpeAutomaton):
+        super().__init__()
+        self._automaton = automaton
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = array("i", self._automaton.encode_word(word)).tobytes()
+        return found
+
+
 class BpeAutomaton:
     """Encoder and decoder of one tokenizer file with a BPE model."""
 
@@ -57,14 +86,21 @@ class BpeAutomaton:
         self.labels = {i: t for t, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.labels |= {i: t for t, i in self.special.items()}
-        self._rules = Tokenizer.from_str(content)
+        # Only the normalizer is used, so the library needs no vocabulary.
+        self._rules = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "post_processor": None, "model": model | {
+            "vocab": {}, "merges": [], "unk_token": None}}))
         self._split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")"
                                  ) if self.special else None
         # The normalizer turns all other white space into spaces.
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._find_words = regex.compile(pattern.replace(r"\s", r" \t-\r")).findall
+        pattern = pattern.replace(r"\s", r" \t-\r")
+        self._find_words = regex.compile(pattern).findall
+        # For Latin-1 text, letters and numbers are short lists that the plainer engine finds faster.
+        for kind in "LN":
+            pattern = pattern.replace(rf"\p{{{kind}}}", "".join(c for c in map(chr, range(256)) if category(c)[0] == kind))
+        self._find_latin_words = re.compile(pattern).findall
         self._compile(model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model["merges"]])
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._words = _Words(self)
 
     def _compile(self, vocab: dict[str, int], merges: list[list[str]]) -> None:
         size = max(vocab.values()) + 1
@@ -72,7 +108,7 @@ class BpeAutomaton:
         self._left, self._right = [-1] * size, [-1] * size
         self._end = len(merges)
         self._cut: list[dict[int, int]] = [{} for _ in range(size)]
-        self._arcs: dict[int, bool] = {}
+        self._arcs = _Arcs(self)
         made = {a + b for a, b in merges}
         tokens = {t: i for t, i in vocab.items() if t not in made}
         for k, (a, b) in enumerate(merges, 1):
@@ -82,8 +118,21 @@ class BpeAutomaton:
             self._born[both], self._left[both], self._right[both] = k, left, right
             self._cut[left][right] = k
             tokens[a + b] = both
-        # Token spellings and their beginnings, so that a search stops early.
-        self._tokens = dict.fromkeys((t[:i] for t in tokens for i in range(1, len(t))), -1) | tokens
+        # Tokens that end a word, by spelling without the suffix.
+        self._final = {t.removesuffix(self.suffix): i for t, i in tokens.items() if t.endswith(self.suffix)}
+        # All beginnings of other tokens, with the longest token that each one starts with, and for every token the
+        # longest one that it starts with itself.
+        inner = {t: i for t, i in tokens.items() if not self.suffix or not t.endswith(self.suffix)}
+        self._inner: dict[str, int] = {}
+        self._length, self._shorter = array("i", [0]) * size, array("i", [-1]) * size
+        for text, token in inner.items():
+            self._length[token] = len(text)
+            longest = -1
+            for end in range(1, len(text) + 1):
+                if (found := inner.get(text[:end])) is not None:
+                    self._shorter[found] = longest
+                    longest = found
+                self._inner[text[:end]] = longest
 
     def _has(self, state: int, time: int, token: int) -> bool:
         """Whether the state after token ``state`` had an arc ``token`` once merge ``time`` was applied."""
@@ -98,65 +147,57 @@ class BpeAutomaton:
             else:
                 time, state = born[state] - 1, self._right[state]  # the state began as a copy
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def has_arc(self, state: int, token: int) -> bool:
+        """Whether the finished automaton has an arc ``token`` after token ``state``."""
+        return self._has(state, self._end, token)
+
+    def encode_word(self, word: str) -> list[int]:
         """Tokens of one pre-split word: the only path through the automaton that spells it."""
-        word = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-        n, find, arcs = len(word), self._tokens.get, self._arcs
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        final, inner, arcs = self._final.get, self._inner.get, self._arcs
         if len(arcs) >= MEMORY:
             arcs.clear()
-        if (whole := find(word + self.suffix, -1)) >= 0:
-            return (whole,)
         # Try the longest token first, and step back where the automaton has no arc.  Every beginning of a
         # word has one path too, so no place in it is reached twice.
         path: list[int] = []
-        options: list[list[tuple[int, int]]] = []
-        i = 0
-        while i < n:
-            ahead = []
-            for j in range(i + 1, n):
-                token = find(word[i:j])
-                if token is None:
-                    break
-                if token >= 0:
-                    ahead.append((j, token))
-            if (token := find(word[i:] + self.suffix, -1)) >= 0:
-                ahead.append((n, token))
-            options.append(ahead)
-            while True:
-                while not options[-1]:
-                    options.pop()
-                    path.pop()
-                i, token = options[-1].pop()
-                if not path:
-                    break
-                key = path[-1] << 32 | token
-                known = arcs.get(key)
-                if known is None:
-                    known = arcs[key] = self._has(path[-1], self._end, token)
-                if known:
-                    break
+        i, n, state = 0, len(word), -1
+        while True:
+            token = final(word[i:])
+            if token is not None and arcs[state << 32 | token]:
+                path.append(token)
+                return path
+            # Few tokens are shorter than three symbols, so the search for the longest one starts there.
+            token, j = -1, min(i + 3, n - 1)
+            while j > i and (token := inner(word[i:j], -1)) < 0:
+                j -= 1
+            while j > i and (j := j + 1) < n and (longer := inner(word[i:j])) is not None:
+                token = longer
+            while token < 0 or not arcs[state << 32 | token]:
+                if token < 0:
+                    token = path.pop()
+                    i -= self._length[token]
+                    state = path[-1] if path else -1
+                token = self._shorter[token]
             path.append(token)
-        return tuple(path)
+            i += self._length[token]
+            state = token
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null counts as empty."""
-        ids: list[int] = []
-        known = self._words
+        ids = bytearray()
         for part in self._split.split(text or "") if self._split else [text or ""]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids += self.special[part].to_bytes(4, sys.byteorder)
                 continue
             if not part:
                 continue
-            plain = part.lower() if _LATIN(part) else self._rules.normalizer.normalize_str(part)
-            for word in self._find_words(plain):
-                found = known.get(word)
-                if found is None:
-                    if len(known) >= MEMORY:
-                        known.clear()
-                    found = known[word] = self.encode_word(word)
-                ids += found
-        return np.array(ids, np.int32)
+            words = (self._find_latin_words(part.lower()) if _LATIN(part)
+                     else self._find_words(self._rules.normalizer.normalize_str(part)))
+            ids += b"".join(map(self._words.__getitem__, words))
+            if len(self._words) >= MEMORY:
+                self._words.clear()
+        return np.frombuffer(ids, np.int32)
 
     def decode(self, ids) -> str:
         """The labels of a path's arcs, joined by spaces as the tokenizer has no decoder of its own."""
@@ -178,19 +219,28 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None, name: str = T
 
 
 def encode(text: Column, tokenizer: Broadcast) -> Column:
-    """Token ids of a text column as array<int>."""
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return texts.map(_automaton(tokenizer.value).encode)
+    """Token ids of a text column as array<int>; null counts as empty."""
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        automaton = _automaton(tokenizer.value)
+        ids, ends = bytearray(), array("i", [0])
+        for start in range(0, len(texts), SLICE):
+            for value in texts.slice(start, SLICE).to_pylist():
+                ids += automaton.encode(value).data
+                ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(ids, np.int32)))
 
     return encoded(text)
 
 
 def decode(ids: Column, tokenizer: Broadcast) -> Column:
-    """The text that an array of token ids stands for."""
-    @F.pandas_udf("string")
-    def decoded(rows: pd.Series) -> pd.Series:
-        return rows.map(_automaton(tokenizer.value).decode)
+    """The text that an array of token ids stands for; null stays null."""
+    @F.arrow_udf("string")
+    def decoded(rows: pa.Array) -> pa.Array:
+        automaton = _automaton(tokenizer.value)
+        parts = [pa.array([None if row.values is None else automaton.decode(row.values) for row in rows.slice(start, SLICE)],
+                          pa.string()) for start in range(0, len(rows), SLICE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decoded(ids)
 
