@@ -6,19 +6,21 @@ nothing from the hidden label week can leak into a training row.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minecart.functions.hashing import hash_bucket, seeded_hash
-from minecart.functions.time import CUTOFF, days_before, hours_between, ts_lit
+from minecart.functions.time import CUTOFF, days_before, hours_between, ts_lit, utc_date
 from minecart.operators.ranking import running_totals, global_row_number, with_totals
 from minecart.session import settled
 from minecart.sources.events import ACTIONS, coded_events, valid_events
 from minecart.sources.tables import Tables
 
 N_FOLDS = 5
+# First Monday with a whole week of events before it.
+FIRST_CUTOFF = date(2026, 3, 9)
 
 
 def _count_if(cond: Column) -> Column:
@@ -390,3 +392,39 @@ def blend(spark: SparkSession, base: str, cutoff: datetime = CUTOFF,
     den = (F.when(F.col("_a").isNotNull(), wa).otherwise(0.0) + F.when(F.col("_b").isNotNull(), wb).otherwise(0.0) + wc)
     return j.select("sample_id", (num / den).alias("blended"))
 
+
+# ---------------------------------------------------------------- samples from the log
+
+def sliding_window_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled member-goods pairs for every Monday from 2026-03-09 to the end of the log.
+
+    Features come from the week before the cutoff, the label from the week
+    after it: 1 if the member then buys the goods, null for the last cutoff.
+    Weeks don't overlap, so each event is counted once and the label is read
+    from the pair's next week.
+    """
+    def count(action: str) -> Column:
+        return _count_if(F.col("code") == ACTIONS.index(action) + 1).alias(f"n_{action}")
+
+    pairs = (coded_events(Tables(spark, base).behavior_log)
+             .withColumn("cutoff", F.next_day(utc_date(F.col("event_time")), "Mon"))
+             .groupBy("cutoff", "member_id", "goods_id")
+             .agg(*[count(a) for a in ("pv", "fav", "cart", "buy")], F.max("event_time").alias("last"))
+             .transform(settled))
+    members = pairs.groupBy("cutoff", "member_id").agg(F.expr("sum(n_pv + n_fav + n_cart + n_buy)").alias("m_events"))
+    goods = pairs.groupBy("cutoff", "goods_id").agg(F.count("*").alias("g_members"))
+    bought = (pairs.filter("n_buy > 0")
+              .select(F.date_sub("cutoff", 7).alias("cutoff"), "member_id", "goods_id", F.lit(1).alias("bought")))
+    since = (F.unix_date("cutoff") * F.lit(86_400_000_000) - F.unix_micros("last")) / F.lit(3_600_000_000)
+    last = F.lit(CUTOFF.date())
+    return (pairs.filter(F.col("cutoff") >= F.lit(FIRST_CUTOFF))
+            .join(bought, ["cutoff", "member_id", "goods_id"], "left")
+            .join(members, ["cutoff", "member_id"], "left").join(goods, ["cutoff", "goods_id"], "left")
+            .select("cutoff", "member_id", "goods_id", "n_pv", "n_fav", "n_cart", "n_buy", since.alias("hours_since"),
+                    "m_events", "g_members",
+                    F.when(F.col("cutoff") < last, F.coalesce("bought", F.lit(0))).alias("label")))
+
+
+def write_sliding_window_samples(spark: SparkSession, base: str, out: str) -> None:
+    """Write the samples as a new Parquet table with one folder per cutoff."""
+    sliding_window_samples(spark, base).write.partitionBy("cutoff").parquet(out)

@@ -37,6 +37,29 @@ def merge_trade_changes(spark: SparkSession, base: str) -> DataFrame:
     return current_trades(Tables(spark, base).trades)
 
 
+def trade_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every past state of each trade with its period of validity.
+
+    A state holds from ``valid_from`` up to ``valid_to``, null meaning until
+    now, so features as of a cutoff see no later payment, refund or deletion.
+    Changes follow their ``lsn``; one stamped earlier than its predecessor
+    takes effect with it.  A delete ends the last state and has no row.
+    """
+    order = Window.partitionBy("trade_id").orderBy("lsn")
+    return (Tables(spark, base).trades
+            .select("trade_id", "lsn", "op", "member_id", "goods_id", norm_status().alias("status"), "pay_amount",
+                    "created_at", "updated_at")
+            .dropDuplicates(["trade_id", "lsn"])
+            .withColumn("valid_from", F.max("updated_at").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("valid_to", F.lead("valid_from").over(order))
+            .filter("op <> 'D'").drop("op", "updated_at"))
+
+
+def write_trade_history(spark: SparkSession, base: str, out: str) -> None:
+    """Write the trade history as a new Parquet table."""
+    trade_history(spark, base).write.parquet(out)
+
+
 # ---------------------------------------------------------------- member value
 
 def member_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
