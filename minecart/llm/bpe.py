@@ -153,7 +153,7 @@ class BpeAutomaton:
 
     def encode_word(self, word: str) -> list[int]:
         """Tokens of one pre-split word: the only path through the automaton that spells it."""
-        if not word.isascii():
+        if not (word.isascii() and word.isprintable()):
             word = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
         final, inner, arcs = self._final.get, self._inner.get, self._arcs
         if len(arcs) >= MEMORY:
