@@ -1,17 +1,16 @@
-"""Candidate generation and item graphs: co-occurrence, item-CF, ALS,
+"""Candidate generation and item graphs: co-occurrence, item-CF,
 popularity fallbacks, PageRank of goods and device rings."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minecart.functions.time import CUTOFF, days_before, ts_lit
 from minecart.operators.graph import connected_components, pagerank
-from minecart.operators.ranking import global_row_number, top_n_per_group, with_totals
+from minecart.operators.ranking import top_n_per_group, with_totals
 from minecart.operators.sessions import assign_sessions
 from minecart.sources.events import valid_events
 from minecart.sources.tables import Tables
@@ -21,9 +20,6 @@ from minecart.sources.tables import Tables
 # crawler's session on its own.
 PAIR_CHUNK = 500
 
-# Implicit-feedback strength of each action for the latent factor model.
-ACTION_WEIGHTS = {"pv": 1.0, "fav": 2.0, "cart": 3.0, "buy": 4.0}
-
 
 def session_goods(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
     """Distinct (member_id, session_start, goods_id) of all valid events."""
@@ -31,9 +27,12 @@ def session_goods(spark: SparkSession, base: str, gap_minutes: int = 30) -> Data
     return assign_sessions(ev, gap_minutes).select("member_id", "session_start", "goods_id").distinct()
 
 
-def pair_sessions(sg: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
+def pair_sessions(sg: DataFrame, min_sessions: int = 2, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Unordered goods pairs (goods_a < goods_b) with the number of sessions
-    holding both.
+    holding both, where that is at least ``min_sessions``.
+
+    Goods in fewer sessions are dropped before pairs are formed: most goods
+    are, and none of their pairs could be common enough.
 
     A session's goods are hashed into ceil(k / chunk) chunks; chunk pairs
     (i <= j) are joined as separate keys, so the pairs of a session with k
@@ -42,6 +41,8 @@ def pair_sessions(sg: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     partial aggregation.
     """
     sid = ["member_id", "session_start"]
+    common = sg.groupBy("goods_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_sessions)
+    sg = sg.join(common, "goods_id", "left_semi")
     size = sg.groupBy(*sid).agg(F.count(F.lit(1)).alias("_k"))
     tagged = (sg.join(size.filter(F.col("_k") >= 2), sid)
               .withColumn("_c", F.ceil(F.col("_k") / chunk).cast("int"))
@@ -53,18 +54,19 @@ def pair_sessions(sg: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     pairs = (left.join(right, sid + ["_i", "_j"])
              .filter((F.col("_i") != F.col("_j")) | (F.col("goods_a") < F.col("goods_b")))
              .select(F.least("goods_a", "goods_b").alias("goods_a"), F.greatest("goods_a", "goods_b").alias("goods_b")))
-    return pairs.groupBy("goods_a", "goods_b").agg(F.count(F.lit(1)).alias("n_sessions"))
+    return (pairs.groupBy("goods_a", "goods_b").agg(F.count(F.lit(1)).alias("n_sessions"))
+            .filter(F.col("n_sessions") >= min_sessions))
 
 
 def item_cooccurrence(spark: SparkSession, base: str, min_sessions: int = 2) -> DataFrame:
     """Goods pairs that share at least ``min_sessions`` sessions."""
-    return pair_sessions(session_goods(spark, base)).filter(F.col("n_sessions") >= min_sessions)
+    return pair_sessions(session_goods(spark, base), min_sessions)
 
 
 def similar_goods(sg: DataFrame, top: int = 20, min_sessions: int = 2) -> DataFrame:
     """Top ``top`` goods per goods by session cosine n(a,b) / sqrt(n(a) n(b))."""
     n = sg.groupBy("goods_id").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = pair_sessions(sg).filter(F.col("n_sessions") >= min_sessions)
+    pairs = pair_sessions(sg, min_sessions)
     both = (pairs.select(F.col("goods_a").alias("goods_id"), F.col("goods_b").alias("similar_goods_id"), "n_sessions")
             .union(pairs.select(F.col("goods_b").alias("goods_id"), F.col("goods_a").alias("similar_goods_id"), "n_sessions")))
     na = n.select(F.col("goods_id"), F.col("_n").alias("_na"))
@@ -90,6 +92,11 @@ def itemcf_candidates(spark: SparkSession, base: str, cutoff: datetime = CUTOFF,
     members = t.samples.select("member_id").distinct()
     touched = (ev.filter((F.col("event_time") >= ts_lit(days_before(cutoff, days))) & (F.col("event_time") < ts_lit(cutoff)))
                .select("member_id", "goods_id").distinct().join(members, "member_id"))
+    return like_touched(touched, sim, top)
+
+
+def like_touched(touched: DataFrame, sim: DataFrame, top: int) -> DataFrame:
+    """Per member of ``touched`` (member_id, goods_id) the ``top`` other goods with the highest summed similarity."""
     scored = (touched.join(sim, "goods_id")
               .groupBy("member_id", F.col("similar_goods_id").alias("goods_id")).agg(F.sum("sim").alias("score"))
               .join(touched, ["member_id", "goods_id"], "left_anti"))
@@ -130,44 +137,6 @@ def popular_recall(spark: SparkSession, base: str, cutoff: datetime = CUTOFF, da
             .select("category_id", "rank", "goods_id", "n_members"))
 
 
-def als_recommend(spark: SparkSession, base: str, cutoff: datetime = CUTOFF, top: int = 10, rank: int = 32,
-                  max_iter: int = 15, reg: float = 0.05, alpha: float = 10.0, seed: int = 42,
-                  popular: int = 6) -> DataFrame:
-    """Top ``top`` goods per sampled member from an implicit-feedback ALS model.
-
-    Feedback is the action-weighted event count per member and goods.  ALS
-    needs integer ids, so members and goods are numbered by a distributed
-    row numbering and mapped back after scoring.  The ``popular`` goods with
-    most members lead every list, and the next ones complete the lists of
-    members without events.
-    """
-    t = Tables(spark, base)
-    weight = F.create_map(*[x for k, v in ACTION_WEIGHTS.items() for x in (F.lit(k), F.lit(v))])
-    fb = (valid_events(t.behavior_log).filter(F.col("event_time") < ts_lit(cutoff))
-          .groupBy("member_id", "goods_id").agg(F.sum(weight[F.col("action")]).alias("strength")))
-    users = global_row_number(fb.select("member_id").distinct(), [F.col("member_id")], "_u")
-    items = global_row_number(fb.select("goods_id").distinct(), [F.col("goods_id")], "_g")
-    data = (fb.join(users, "member_id").join(items, "goods_id")
-            .select(F.col("_u").cast("int").alias("u"), F.col("_g").cast("int").alias("g"), "strength"))
-    model = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, userCol="u", itemCol="g",
-                ratingCol="strength", seed=seed, coldStartStrategy="drop", nonnegative=True).fit(data)
-    wanted = (t.samples.select("member_id").distinct().join(users, "member_id")
-              .select(F.col("_u").cast("int").alias("u")))
-    recs = model.recommendForUserSubset(wanted, top).select("u", F.posexplode("recommendations").alias("_p", "_r"))
-    own = (recs.join(users.select(F.col("_u").cast("int").alias("u"), "member_id"), "u")
-           .join(items.select(F.col("_g").cast("int").alias("_item"), "goods_id"), F.col("_r.g") == F.col("_item"))
-           .select("member_id", "goods_id", F.col("_p").alias("place")))
-    seen = (fb.groupBy("goods_id").agg(F.count(F.lit(1)).alias("n_members"))
-            .orderBy(F.col("n_members").desc(), "goods_id").limit(top).collect())
-    common = F.array(*[F.struct(F.lit(r["goods_id"]).alias("goods_id"), F.lit(i - top if i < popular else i + top)
-                                .alias("place")) for i, r in enumerate(seen)])
-    listed = t.samples.select("member_id").distinct().select("member_id", F.explode(common).alias("c"))
-    places = (own.union(listed.select("member_id", "c.goods_id", "c.place")).groupBy("member_id", "goods_id")
-              .agg(F.min("place").alias("place")))
-    return (top_n_per_group(places, "member_id", [F.col("place"), F.col("goods_id")], top)
-            .select("member_id", "rank", "goods_id"))
-
-
 def goods_pagerank(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
     """PageRank of goods on the graph of consecutive views within sessions:
     an edge a -> b weighted by how often b directly follows a."""

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from minecart.plans import behavior, models, recall, trades
+from minecart.plans import behavior, models, recommend, trades
 from minecart.sources.events import valid_events
 
 
@@ -26,7 +26,7 @@ def test_trades_without_an_amount_count(spark, scratch_dir):
 
 def test_every_sampled_member_gets_ten_goods(spark, sf001):
     """Lists are complete and hit more purchases than the ten goods with most members."""
-    lists = recall.als_recommend(spark, sf001).cache()
+    lists = recommend.als_recommend(spark, sf001).cache()
     samples = spark.read.parquet(f"{sf001}/samples.parquet")
     assert lists.groupBy("member_id").agg(F.countDistinct("goods_id").alias("n")).filter("n = 10").count() == \
         samples.select("member_id").distinct().count()
