@@ -15,6 +15,7 @@ from minecart.operators.ranking import (global_dense_rank, global_row_number, nt
 from minecart.operators.tree import ancestor_closure, roots
 from minecart.sources.events import valid_events
 from minecart.sources.tables import Tables
+from minecart.sources.trade_table import apply_changes, read_trades
 from minecart.sources.trades import (PAID_STATUSES, TRADE_COLUMNS, current_trades, norm_status,
                                      paid_trades)
 
@@ -37,6 +38,17 @@ def merge_trade_changes(spark: SparkSession, base: str) -> DataFrame:
     return current_trades(Tables(spark, base).trades)
 
 
+def run_merge_trade_changes(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Upsert the change feed into the table ``<out>/trades`` and return its live trades.
+
+    The table is created on the first run.  Later runs may bring new changes,
+    old ones again, or both; see ``minecart.sources.trade_table``.
+    """
+    path = os.path.join(out, "trades")
+    apply_changes(path, Tables(spark, base).trades)
+    return read_trades(spark, path)
+
+
 def trade_history(spark: SparkSession, base: str) -> DataFrame:
     """Every past state of each trade with its period of validity.
 
