@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minecart.operators.ranking import with_totals
-from minecart.session import checkpoint_dir
+from minecart.session import checkpoint_dir, settled
 
 CHECKPOINT_EVERY = 5
 
@@ -64,29 +64,32 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, left: str = "u", right: str = "v") -> DataFrame:
+def connected_components(edges: DataFrame, left: str = "u", right: str = "v", max_rounds: int = 100) -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex id of
     its component.  Returns (vertex, component).
 
-    Min-label propagation: each round every vertex takes the smallest label
-    among itself and its neighbours; the loop stops when no label changes.
+    Alternates two steps that keep components as they are.  The large star
+    links each vertex's greater neighbours to the smallest vertex around it,
+    the small star its smaller ones.  Paths shrink to a fraction in each round,
+    so even a chain of a million vertices takes a few dozen rounds, not one for
+    each link.  At the end every edge leads to its component's smallest vertex.
     """
-    checkpoint_dir(edges.sparkSession)
-    und = (edges.select(F.col(left).alias("_x"), F.col(right).alias("_y"))
-           .union(edges.select(F.col(right).alias("_x"), F.col(left).alias("_y")))
-           .distinct().checkpoint(eager=True))
-    labels = und.select(F.col("_x").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
-    i = 0
-    while True:
-        i += 1
-        nbr = (labels.join(und, labels["vertex"] == und["_x"])
-               .groupBy(F.col("_y").alias("vertex")).agg(F.min("component").alias("_m")))
-        new = (labels.join(nbr, "vertex", "left")
-               .select("vertex", F.least("component", F.coalesce("_m", F.col("component"))).alias("component")))
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = (new.join(labels.select("vertex", F.col("component").alias("_old")), "vertex")
-                   .filter(F.col("component") != F.col("_old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            return labels
+    a, b = F.col(left), F.col(right)
+    vertices = edges.select(a.alias("vertex")).union(edges.select(b)).distinct()
+    # Edges go from the greater vertex to the smaller one.
+    links = settled(edges.filter(a != b).select(F.greatest(a, b).alias("x"), F.least(a, b).alias("y")).distinct())
+    before = None
+    for _ in range(max_rounds):
+        both = links.union(links.select("y", "x"))
+        least = both.groupBy("x").agg(F.least("x", F.min("y")).alias("m"))
+        large = both.join(least, "x").filter(F.col("y") > F.col("x")).select(F.col("y").alias("x"), F.col("m").alias("y")).distinct()
+        large = settled(large)
+        least = large.groupBy("x").agg(F.min("y").alias("m"))
+        small = large.join(least, "x").filter(F.col("y") > F.col("m")).select(F.col("y").alias("x"), F.col("m").alias("y"))
+        links = settled(small.union(least).distinct())
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("x", "y"))).first()
+        if state == before:
+            return (vertices.join(links, F.col("vertex") == F.col("x"), "left")
+                    .select("vertex", F.coalesce("y", F.col("vertex")).alias("component")))
+        before = state
+    raise RuntimeError(f"no stable components after {max_rounds} rounds")
