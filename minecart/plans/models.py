@@ -29,8 +29,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minecart.functions.time import CUTOFF, LOG_START, instant, ts_lit, utc_date
+from minecart.operators.ranking import with_totals
 from minecart.operators.tree import ancestor_closure, roots
 from minecart.plans.samples import N_FOLDS, auc_with_ties, member_folds, sample_features, train_rows
+from minecart.session import settled
 from minecart.sources.events import valid_events
 from minecart.sources.tables import Tables
 from minecart.sources.trades import current_trades, paid_trades
@@ -41,6 +43,9 @@ COUNT_FEATURES = ["m_pv_7d", "m_cart_7d", "m_buy_30d", "g_pv_7d", "g_buy_30d", "
                   "p_cart_30d"]
 MODEL_FEATURES = [*COUNT_FEATURES, "p_hours_since", "p_never", "level", "price", "price_missing"]
 
+# Flags for missing values, with the feature that each belongs to.
+MISSING_FLAGS = {"p_never": "p_hours_since", "price_missing": "price"}
+
 # Hours from the start of the event log to the cutoff: the value used for
 # "hours since the pair's last event" when the pair has no event.
 _NO_EVENT_HOURS = (CUTOFF - LOG_START).total_seconds() / 3600
@@ -205,18 +210,22 @@ def _importances(model, features: list[str]) -> list[tuple[str, float]]:
     return sorted(zip(features, (float(w) for w in weights)), key=lambda fw: (-fw[1], fw[0]))
 
 
-def adversarial_validation(spark: SparkSession, base: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def adversarial_validation(spark: SparkSession, base: str, cutoff: datetime = CUTOFF, **params) -> DataFrame:
     """How well boosted trees tell test samples from train samples.
 
     Target 1 for test rows; out-of-fold scores over the five member folds
     give the AUC, and the feature with the largest importance in a fit on
-    all samples is reported as the main source of drift.
+    all samples is reported as the main source of drift.  ``params`` are
+    settings of the trees.
     """
     table = _persisted(sample_model_table(spark, base, cutoff)
                        .withColumn("is_test", (F.col("split") == "test").cast("double")))
-    oof = out_of_fold_scores(table, "gbt", label="is_test", name="score")
+    oof = out_of_fold_scores(table, "gbt", label="is_test", name="score", **params)
     auc = auc_with_ties(oof, label="is_test").first()["auc"]
-    top = _importances(classifier("gbt", label="is_test").fit(table), MODEL_FEATURES)[0][0]
+    weights: dict[str, float] = {}
+    for name, weight in _importances(classifier("gbt", label="is_test", **params).fit(table), MODEL_FEATURES):
+        weights[MISSING_FLAGS.get(name, name)] = weights.get(MISSING_FLAGS.get(name, name), 0.0) + weight
+    top = min(weights, key=lambda name: (-weights[name], name))
     counts = table.agg(F.sum(1 - F.col("is_test")).cast("bigint").alias("n_train"),
                        F.sum("is_test").cast("bigint").alias("n_test"))
     return counts.select("n_train", "n_test", F.lit(auc).cast("double").alias("auc"),
@@ -293,27 +302,44 @@ def _submission_scores(table: DataFrame, family: str) -> DataFrame:
 
 def run_purchase_submission(spark: SparkSession, base: str, out: str, cutoff: datetime = CUTOFF,
                             family: str = "gbt", holdout_fold: int = 0) -> dict:
-    """Write ``<out>/submission.csv`` (header ``sample_id,score``) and return
-    the AUC on a fifth of train members held out from a second fit."""
+    """Write ``<out>/submission.csv`` (header ``sample_id,score``) and
+    ``<out>/holdout_report.csv``, and return the latter's row; see ``submission_report``."""
     table = _persisted(_submission_table(spark, base, cutoff))
     scores = _submission_scores(table, family)
     (scores.write.mode("overwrite").option("header", True)
      .csv(os.path.join(out, "submission.csv")))
-    train = train_rows(table)
-    held = train.filter(F.col("fold") == holdout_fold)
-    model = classifier(family, features=SUBMISSION_FEATURES).fit(train.filter(F.col("fold") != holdout_fold))
-    auc = auc_with_ties(_scores(model, held)).first()["auc"]
-    positives = held.filter(F.col("label") == 1).count()
-    report = {"holdout_auc": auc, "holdout_positives": positives}
-    (spark.createDataFrame([(auc, positives)], "holdout_auc double, holdout_positives bigint").coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(os.path.join(out, "holdout_report.csv")))
-    return report
+    report = submission_report(table, family, holdout_fold)
+    report.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(out, "holdout_report.csv"))
+    table.unpersist()
+    return report.first().asDict()
+
+
+def submission_report(table: DataFrame, family: str = "gbt", holdout_fold: int = 0) -> DataFrame:
+    """One row on how the submission's classifier does on members that a second fit never saw.
+
+    Returns (n_train, n_holdout, n_positive, auc); ``auc`` is null when there
+    is nothing to learn from or the held-out samples lack a class.
+    """
+    labelled = train_rows(table)
+    train, held = labelled.filter(F.col("fold") != holdout_fold), labelled.filter(F.col("fold") == holdout_fold)
+    counts = labelled.agg(F.count_if(F.col("fold") != holdout_fold).alias("n_train"),
+                          F.count_if(F.col("fold") == holdout_fold).alias("n_holdout"),
+                          F.count_if((F.col("fold") == holdout_fold) & (F.col("label") == 1)).alias("n_positive"))
+    if train.isEmpty():
+        return counts.withColumn("auc", F.lit(None).cast("double"))
+    scores = _scores(classifier(family, features=SUBMISSION_FEATURES).fit(train), held)
+    return settled(with_totals(counts, auc_with_ties(scores)))
 
 
 def purchase_prediction_submission(spark: SparkSession, base: str) -> DataFrame:
     return purchase_submission(spark, base)
 
 
+def purchase_prediction_submission_report(spark: SparkSession, base: str) -> DataFrame:
+    """``submission_report`` of the submission for the week after the log ends."""
+    return submission_report(settled(_submission_table(spark, base, CUTOFF)))
+
+
 # ---------------------------------------------------------------- spend regression
 
 MAY = datetime(2026, 5, 1)
@@ -374,15 +400,23 @@ def regress(spark: SparkSession, base: str) -> DataFrame:
     return model.transform(table).select("member_id", F.greatest(F.col("_pred"), F.lit(0.0)).alias("prediction"))
 
 
-def regress_holdout(spark: SparkSession, base: str, holdout_fold: int = 0) -> dict[str, float]:
-    """RMSE on a fifth of members of the regressor and of the training mean."""
-    table = _persisted(member_spend_table(spark, base))
+def regress_holdout(spark: SparkSession, base: str, holdout_fold: int = 0) -> DataFrame:
+    """One row on a fifth of the members that the regressor didn't learn from.
+
+    Returns (n_train, n_holdout, rmse_model, rmse_mean): the error of the
+    regressor and that of the mean training target.  Errors are null when a
+    part is empty.
+    """
+    table = settled(member_spend_table(spark, base))
     train, held = table.filter(F.col("fold") != holdout_fold), table.filter(F.col("fold") == holdout_fold)
-    mean = train.agg(F.avg("target")).first()[0]
-    pred = spend_regressor().fit(train).transform(held).withColumn("_p", F.greatest("_pred", F.lit(0.0)))
-    row = pred.agg(F.sqrt(F.avg((F.col("_p") - F.col("target")) ** 2)).alias("model"),
-                   F.sqrt(F.avg((F.lit(mean) - F.col("target")) ** 2)).alias("mean")).first()
-    return {"rmse_model": row["model"], "rmse_mean": row["mean"]}
+    n_train, mean = train.agg(F.count("*"), F.avg("target")).first()
+    if n_train:
+        held = spend_regressor().fit(train).transform(held).withColumn("_p", F.greatest("_pred", F.lit(0.0)))
+    else:
+        held = held.withColumn("_p", F.lit(None).cast("double"))
+    return held.agg(F.lit(n_train).cast("bigint").alias("n_train"), F.count("*").alias("n_holdout"),
+                    F.sqrt(F.avg((F.col("_p") - F.col("target")) ** 2)).alias("rmse_model"),
+                    F.sqrt(F.avg((F.lit(mean).cast("double") - F.col("target")) ** 2)).alias("rmse_mean"))
 
 
 # ---------------------------------------------------------------- member segments
@@ -505,23 +539,33 @@ def gmv_forecast(spark: SparkSession, base: str, end: datetime = CUTOFF, horizon
     return forecast_from(daily, instant(end).date() - timedelta(days=1), horizon)
 
 
-def gmv_backtest(spark: SparkSession, base: str, end: datetime = CUTOFF, horizon: int = HORIZON) -> dict:
-    """Total absolute error over the last ``horizon`` days of the data of the
-    model fitted before them, and of the trailing 28-day mean."""
-    daily = _persisted(root_daily_gmv(spark, base, end))
+def gmv_forecast_backtest(spark: SparkSession, base: str, end: datetime = CUTOFF, horizon: int = HORIZON) -> DataFrame:
+    """One row on the last ``horizon`` days of the data, summed over days and root categories.
+
+    Returns (actual_gmv, model_error, mean_error): paid GMV, and the total
+    absolute error of a forecast fitted on the days before and of each
+    root's mean over the 28 days before.
+    """
+    daily = settled(root_daily_gmv(spark, base, end))
     origin = instant(end).date() - timedelta(days=horizon + 1)
-    fc = forecast_from(daily, origin, horizon)
-    base_mean = (daily.filter((F.col("day") <= F.lit(origin)) & (F.col("day") > F.lit(origin - timedelta(days=28))))
-                 .groupBy("root_category_id").agg(F.avg("gmv").alias("mean_28")))
-    actual = daily.filter(F.col("day") > F.lit(origin))
-    row = (actual.join(fc, ["root_category_id", "day"], "left").join(base_mean, "root_category_id", "left")
-           .agg(F.sum(F.abs(F.coalesce("forecast", F.lit(0.0)) - F.col("gmv"))).alias("model"),
-                F.sum(F.abs(F.coalesce("mean_28", F.lit(0.0)) - F.col("gmv"))).alias("mean_28")).first())
-    return {"abs_error_model": row["model"], "abs_error_mean_28": row["mean_28"]}
+    known = F.col("day") <= F.lit(origin)
+    month = daily.filter(known & (F.col("day") > F.lit(origin - timedelta(days=28))))
+    means = month.groupBy("root_category_id").agg((F.sum("gmv") / 28).alias("mean"))
+    tested = daily.filter(~known).join(means, "root_category_id", "left")
+    if daily.filter(known).isEmpty():
+        tested = tested.withColumn("forecast", F.lit(0.0))
+    else:
+        tested = tested.join(forecast_from(daily, origin, horizon), ["root_category_id", "day"], "left")
+
+    def error(name: str) -> Column:
+        return F.coalesce(F.sum(F.abs(F.coalesce(name, F.lit(0.0)) - F.col("gmv"))), F.lit(0.0))
+
+    return tested.agg(F.coalesce(F.sum("gmv"), F.lit(0.0)).cast("decimal(22,2)").alias("actual_gmv"),
+                      error("forecast").alias("model_error"), error("mean").alias("mean_error"))
 
 
 def run_gmv_forecast(spark: SparkSession, base: str, out: str, horizon: int = HORIZON,
                      end: datetime = CUTOFF) -> dict:
-    """Write ``<out>/gmv_forecast`` (Parquet) and return the backtest errors."""
+    """Write ``<out>/gmv_forecast`` (Parquet) and return the row of ``gmv_forecast_backtest``."""
     gmv_forecast(spark, base, end, horizon).write.mode("overwrite").parquet(os.path.join(out, "gmv_forecast"))
-    return gmv_backtest(spark, base, end, horizon)
+    return gmv_forecast_backtest(spark, base, end, horizon).first().asDict()

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import functions as F
 
 from minecart.plans import models
-from minecart.plans.samples import train_rows
+from minecart.plans.samples import FEATURE_COLUMNS, train_rows
+from tests.conftest import duck
 
 
 def test_classify_scores_every_test_sample(spark, sf001):
@@ -39,8 +40,8 @@ def test_out_of_fold_score_ignores_labels_of_its_fold(spark, sf001):
 
 
 def test_regressor_beats_training_mean(spark, sf001):
-    report = models.regress_holdout(spark, sf001)
-    assert report["rmse_model"] < report["rmse_mean"]
+    report = models.regress_holdout(spark, sf001).first()
+    assert report.rmse_model < report.rmse_mean and report.n_train > report.n_holdout > 0
     assert models.regress(spark, sf001).filter("prediction < 0").count() == 0
 
 
@@ -58,8 +59,21 @@ def test_gmv_forecast_shape_and_backtest(spark, sf001):
     roots = {r.root_category_id for r in rows}
     assert len(rows) == 7 * len(roots)
     assert all(r.forecast >= 0 for r in rows)
-    bt = models.gmv_backtest(spark, sf001)
-    assert bt["abs_error_model"] <= 1.1 * bt["abs_error_mean_28"]
+
+
+def test_gmv_forecast_is_written_with_its_backtest(spark, sf001, scratch_dir):
+    report = models.run_gmv_forecast(spark, sf001, scratch_dir)
+    assert 0 < report["model_error"] <= 1.1 * report["mean_error"]
+    last_week = duck(sf001).sql("""
+        WITH RECURSIVE up(category_id, parent_id, root) AS (
+          SELECT category_id, parent_id, category_id FROM categories WHERE parent_id IS NULL
+          UNION ALL SELECT c.category_id, c.parent_id, up.root FROM categories c JOIN up ON c.parent_id = up.category_id),
+        last AS (SELECT DISTINCT ON (trade_id) * FROM trades ORDER BY trade_id, lsn DESC)
+        SELECT sum(pay_amount) FROM last JOIN goods USING (goods_id) JOIN up USING (category_id)
+        WHERE op <> 'D' AND lower(trim(status)) IN ('paid', 'shipped', 'finished')
+          AND created_at >= TIMESTAMPTZ '2026-05-25 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'""").fetchall()[0][0]
+    assert report["actual_gmv"] == last_week
+    assert spark.read.parquet(f"{scratch_dir}/gmv_forecast").count() > 0
 
 
 def test_submission_file_and_report(spark, sf001, scratch_dir):
@@ -74,11 +88,22 @@ def test_submission_file_and_report(spark, sf001, scratch_dir):
                 rows += r[1:]
     n_test = spark.read.parquet(os.path.join(sf001, "samples.parquet")).filter("split = 'test'").count()
     assert len(rows) == n_test == len({r[0] for r in rows})
-    if report["holdout_positives"] >= 100:
-        assert report["holdout_auc"] >= 0.65
+    labelled = spark.read.parquet(os.path.join(sf001, "samples.parquet")).filter("split = 'train' and label is not null")
+    assert report["n_train"] + report["n_holdout"] == labelled.count() and report["n_positive"] > 0
+    assert report["auc"] >= 0.65
 
 
 def test_feature_importance_sums_to_one(spark, sf001):
     rows = models.feature_importance(spark, sf001).collect()
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-6
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_stacking_is_no_worse_than_its_parts(spark, sf001):
+    found = models.stacking_check(spark, sf001, bases=("linear", "forest"))
+    assert found["meta"] >= max(found["linear"], found["forest"]) - 0.02
+
+
+def test_drift_report_names_a_sample_feature(spark, sf0001):
+    row = models.adversarial_validation(spark, sf0001, maxIter=2).first()
+    assert row.top_feature in FEATURE_COLUMNS and 0 <= row.auc <= 1
