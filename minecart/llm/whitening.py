@@ -30,6 +30,8 @@ COMPONENTS = 4
 STEPS = 256
 #: Bytes of rows that a task multiplies in a pass, where there are more than one for each core.
 TASK_BYTES = 64_000_000
+#: Partitions whose sums may all go to the driver, each as wide as a row.
+MANY = 256
 
 
 @dataclass
@@ -125,8 +127,8 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _total(blocks: RDD, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``part`` over all blocks of rows, added up on the executors first."""
-    return blocks.map(part).treeReduce(np.add)
+    """The sum of ``part`` over all blocks of rows; many partitions' sums are added up on the executors first."""
+    return blocks.map(part).treeReduce(np.add, depth=2 if blocks.getNumPartitions() > MANY else 1)
 
 
 def whole_vectors(vector: Column) -> Column:
