@@ -37,6 +37,8 @@ TOKENIZER = "word_bpe_49k.json"
 MEMORY = 200_000
 #: Rows of an Arrow batch that are Python objects at one time.
 SLICE = 256
+#: Tokens of a word that are found side by side with other words', and words that aren't worth it.
+WIDTH, FEW = 24, 16
 
 # Text of which the normalizer changes nothing but white space and case.
 _LATIN = re.compile(r"[\t-\r\x20-\x7E\xA1-\xFF]*").fullmatch
@@ -64,18 +66,6 @@ class _Arcs(dict):
         return found
 
 
-class _Words(dict):
-    """Token ids of words as 32-bit numbers in bytes, found when first asked for."""
-
-    def __init__(self, automaton: BpeAutomaton):
-        super().__init__()
-        self._automaton = automaton
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = found = array("i", self._automaton.encode_word(word)).tobytes()
-        return found
-
-
 class BpeAutomaton:
     """Encoder and decoder of one tokenizer file with a BPE model."""
 
@@ -100,7 +90,7 @@ class BpeAutomaton:
             pattern = pattern.replace(rf"\p{{{kind}}}", "".join(c for c in map(chr, range(256)) if category(c)[0] == kind))
         self._find_latin_words = re.compile(pattern).findall
         self._compile(model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model["merges"]])
-        self._words = _Words(self)
+        self._words: dict[str, bytes] = {}
 
     def _compile(self, vocab: dict[str, int], merges: list[list[str]]) -> None:
         size = max(vocab.values()) + 1
@@ -133,6 +123,88 @@ class BpeAutomaton:
                     self._shorter[found] = longest
                     longest = found
                 self._inner[text[:end]] = longest
+        self._tabulate(inner)
+
+    def _tabulate(self, inner: dict[str, int]) -> None:
+        """Spell all tokens by transitions (node, byte) -> node, so that many words are read at once."""
+        byte = {s: b for b, s in BYTE_SYMBOLS.items()}
+        children: list[dict[int, int]] = [{}]
+        tokens = {}
+        for kind, spelled in enumerate((inner, self._final)):
+            for text, token in spelled.items():
+                node = 0
+                for c in map(ord, text):
+                    c = byte.get(c, c)
+                    if c not in children[node]:
+                        children[node][c] = len(children)
+                        children.append({})
+                    node = children[node][c]
+                tokens[kind, node] = token
+        self._token = np.full((2, len(children)), -1, np.int32)
+        self._token[tuple(zip(*tokens))] = list(tokens.values())
+        # Nodes without children share the last row.
+        self._row = np.full(len(children), -1, np.int32)
+        open_nodes = [n for n, c in enumerate(children) if c]
+        self._row[open_nodes] = np.arange(len(open_nodes))
+        self._next = np.full((len(open_nodes) + 1, 256), -1, np.int32)
+        for row, node in enumerate(open_nodes):
+            self._next[row, list(children[node])] = list(children[node].values())
+        self._lengths, self._shorter_than = np.asarray(self._length), np.asarray(self._shorter)
+
+    def _longest_tokens(self, text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each place in joined words: the longest token there that ends before the word does, and the one that ends it."""
+        inner, final = np.full((2, len(text)), -1, np.int32)
+        place = np.arange(len(text))
+        at, node = place, np.zeros(len(text), np.int32)
+        while len(place):
+            node = self._next[self._row[node], text[at]]
+            at = at + 1
+            found, last = node >= 0, at == ends[place]
+            whole = found & last
+            final[place[whole]] = self._token[1, node[whole]]
+            on = found & ~last
+            place, at, node = place[on], at[on], node[on]
+            token = self._token[0, node]
+            inner[place[token >= 0]] = token[token >= 0]
+        return inner, final
+
+    def _allowed(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
+        keys, places = np.unique(state.astype(np.int64) << 32 | token, return_inverse=True)
+        return np.fromiter(map(self._arcs.__getitem__, keys.tolist()), bool, len(keys))[places]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Tokens of many words, as 32-bit numbers in bytes; each word takes one transition at a time, all side by side.
+
+        The steps are those of ``encode_word``, which also finishes the few longest words.
+        """
+        if len(self._arcs) >= MEMORY:
+            self._arcs.clear()
+        spelled = [w.encode() for w in words]
+        sizes = np.fromiter(map(len, spelled), np.int64, len(words))
+        stops = np.cumsum(sizes)
+        inner, final = self._longest_tokens(np.frombuffer(b"".join(spelled), np.uint8), np.repeat(stops, sizes))
+        paths = np.full((len(words), WIDTH + 1), -1, np.int32)  # the first column is the start state
+        done = np.zeros(len(words), np.int64)
+        word, at, depth = np.arange(len(words)), stops - sizes, np.zeros(len(words), np.int64)
+        token, fresh = np.full(len(words), -1, np.int32), np.ones(len(words), bool)
+        while len(word) > FEW:
+            state = paths[word, depth]
+            last = np.where(fresh, final[at], -1)
+            ended = last >= 0
+            ended[ended] = self._allowed(state[ended], last[ended])
+            paths[word[ended], depth[ended] + 1] = last[ended]
+            done[word[ended]] = depth[ended] + 1
+            token = np.where(fresh, inner[at], token)
+            back = ~ended & (token < 0)
+            taken = ~ended & ~back
+            taken[taken] = self._allowed(state[taken], token[taken])
+            shorter = self._shorter_than[np.where(back, state, token)]
+            paths[word[taken], depth[taken] + 1] = token[taken]
+            at = at + np.where(taken, self._lengths[token], 0) - np.where(back, self._lengths[state], 0)
+            depth = depth + taken - back
+            on = ~ended & (depth < WIDTH - 1)
+            word, at, depth, token, fresh = word[on], at[on], depth[on], shorter[on], taken[on]
+        return [paths[i, 1:n + 1].tobytes() if n else array("i", self.encode_word(words[i])).tobytes() for i, n in enumerate(done.tolist())]
 
     def _has(self, state: int, time: int, token: int) -> bool:
         """Whether the state after token ``state`` had an arc ``token`` once merge ``time`` was applied."""
@@ -183,21 +255,31 @@ class BpeAutomaton:
             i += self._length[token]
             state = token
 
+    def _split_words(self, text: str) -> list[str]:
+        """The words of a text in order; special tokens are words of their own."""
+        words = []
+        for part in self._split.split(text) if self._split else [text]:
+            if part in self.special:
+                words.append(part)
+            elif part:
+                words += (self._find_latin_words(part.lower()) if _LATIN(part)
+                          else self._find_words(self._rules.normalizer.normalize_str(part)))
+        return words
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of whole texts as 32-bit numbers in bytes; null counts as empty."""
+        split = [self._split_words(t or "") for t in texts]
+        if len(self._words) >= MEMORY:
+            self._words.clear()
+        if not self._words:
+            self._words |= {t: i.to_bytes(4, sys.byteorder) for t, i in self.special.items()}
+        new = list(set().union(*split) - self._words.keys())
+        self._words.update(zip(new, self.encode_words(new)))
+        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null counts as empty."""
-        ids = bytearray()
-        for part in self._split.split(text or "") if self._split else [text or ""]:
-            if part in self.special:
-                ids += self.special[part].to_bytes(4, sys.byteorder)
-                continue
-            if not part:
-                continue
-            words = (self._find_latin_words(part.lower()) if _LATIN(part)
-                     else self._find_words(self._rules.normalizer.normalize_str(part)))
-            ids += b"".join(map(self._words.__getitem__, words))
-            if len(self._words) >= MEMORY:
-                self._words.clear()
-        return np.frombuffer(ids, np.int32)
+        return np.frombuffer(self.encode_all([text])[0], np.int32)
 
     def decode(self, ids) -> str:
         """The labels of a path's arcs, joined by spaces as the tokenizer has no decoder of its own."""
@@ -225,8 +307,8 @@ def encode(text: Column, tokenizer: Broadcast) -> Column:
         automaton = _automaton(tokenizer.value)
         ids, ends = bytearray(), array("i", [0])
         for start in range(0, len(texts), SLICE):
-            for value in texts.slice(start, SLICE).to_pylist():
-                ids += automaton.encode(value).data
+            for found in automaton.encode_all(texts.slice(start, SLICE).to_pylist()):
+                ids += found
                 ends.append(len(ids) // 4)
         return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(ids, np.int32)))
 
