@@ -10,7 +10,6 @@ scored by a single product.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +33,6 @@ BITS = 20
 BATCH = 64
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def gram_slots(text: str | None) -> np.ndarray:
     """Hash slots of all n-grams of a whole text, letters in lower case, between two spaces."""
@@ -75,7 +72,7 @@ class LanguageModel:
             part = texts[i:i + BATCH]
             margins = self.presence(part) @ self.weights
             for text, row in zip(part, margins):
-                lettered = self.languages and _LETTER.search(text or "")
+                lettered = self.languages and any(map(str.isalpha, text or ""))
                 best = int(row.argmax()) if lettered else -1
                 names.append(self.languages[best] if lettered else UNKNOWN)
                 scores.append(float(np.clip((row[best] + 1) / 2, 0, 1)) if lettered else 0.0)
