@@ -1,15 +1,17 @@
 """Tell toxic from ordinary text by how well two dictionaries compress it.
 
-One zstandard dictionary is trained on ordinary text, another on what is
-typical of toxic text.  A text is cut into windows of one word; a window that
-the toxic dictionary compresses to fewer bytes than the ordinary one speaks for
-toxicity.  A calibrated curve turns the windows' differences into a score.
+Groups of toxic and of ordinary texts each become a zstandard dictionary.  What
+most toxic groups compress better than any ordinary one recurs in
+toxic text and only there; it makes up the final toxic dictionary.  A text is cut
+into windows of one word, and a window that the toxic dictionary compresses to
+clearly fewer bytes than the ordinary one speaks for toxicity.  A calibrated
+curve turns the number of such windows into a score.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +24,18 @@ from minecart.llm.expressions import read_table
 
 #: Labelled texts used for training, at most, of each label; chosen by a hash of their id.
 MAX_SAMPLES = 4_000
-#: Bytes of each dictionary.
-ORDINARY_BYTES, TOXIC_BYTES = 65_536, 16_384
-#: A string of so many bytes is typical of toxic text if at least so many toxic
-#: texts hold it, and so many times as large a share of them as of the others.
-GRAM, MIN_TEXTS, MIN_RATIO = 5, 5, 8.0
-#: Bytes the toxic dictionary must save before a window counts.
-MIN_SAVED = 3
+#: Groups of texts of each label that vote on a window, and bytes of a group's dictionary.
+GROUPS, GROUP_BYTES = 8, 65_536
+#: Bytes of the final dictionaries, at most.
+ORDINARY_BYTES, TOXIC_BYTES = 131_072, 16_384
+#: Share of the toxic groups that must compress a window better than every
+#: ordinary group does, and toxic texts that must hold it.
+MIN_VOTES, MIN_TEXTS = 0.5, 3
+#: Bytes the toxic dictionary must save before a window counts: weakly or strongly.
+WEAK, STRONG = 3, 5
+# Every window and dictionary ends in capitals, which no window holds.  They give
+# each compressed block the same fixed cost and let even a window's last bytes match.
+FRAME = b"ABCDEFGHIJKLMNOP"
 #: Windows remembered by a task, so that frequent words are compressed once.
 MEMORY = 300_000
 
@@ -38,33 +45,34 @@ def windows(text: str | None) -> list[bytes]:
     return [b" %b " % w for w in (text or "").encode("utf-8", "replace").lower().split()]
 
 
-def _grams(window: bytes) -> set[bytes]:
-    return {window[i:i + GRAM] for i in range(len(window) - GRAM + 1)}
+def _sample(texts: list[list[bytes]], size: int) -> bytes:
+    """Windows spread evenly over the texts, as many as fit into a dictionary of ``size`` bytes."""
+    parts = [w for text in texts for w in text]
+    return b"".join(parts[::1 + sum(map(len, parts)) // size])[:size]
 
 
-def _text_counts(texts: Iterable[list[bytes]]) -> Counter:
-    counts: Counter = Counter()
-    for words in texts:
-        counts.update(set().union(*map(_grams, set(words))))
-    return counts
-
-
-def _dictionary(parts: Counter, size: int) -> bytes:
-    """The most frequent parts, as many as fit; the most frequent last, where matches are cheapest."""
-    kept, left = [], size
-    for part, _ in sorted(parts.items(), key=lambda x: (-x[1], x[0])):
-        if len(part) > left:
-            break
-        kept.append(part)
-        left -= len(part)
-    return b"".join(reversed(kept)) or b" " * 8
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(content.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=3)
+def _lengths(dictionary: bytes) -> Callable[[bytes], int]:
+    """The function that gives a window's compressed length under a dictionary."""
+    known = zstandard.ZstdCompressionDict(dictionary + FRAME, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     plain = zstandard.ZstdCompressionParameters.from_level(3, write_content_size=0, write_checksum=0, write_dict_id=0)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=plain)
+    known.precompute_compress(compression_params=plain)
+    compress = zstandard.ZstdCompressor(dict_data=known, compression_params=plain).compress
+    return lambda window: len(compress(FRAME + window + FRAME))
+
+
+def _typical(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
+    """Windows that toxic texts share and ordinary ones lack, the most frequent last."""
+    groups = min(GROUPS, len(toxic))
+    total = Counter(w for text in toxic for w in set(text))
+    shared = [w for w, n in total.items() if n >= min(MIN_TEXTS, len(toxic))]
+    plain = [_lengths(_sample(ordinary[g::GROUPS], GROUP_BYTES)) for g in range(GROUPS)]
+    least = {w: min(length(w) for length in plain) for w in shared}
+    votes: Counter = Counter()
+    for g in range(groups):
+        length = _lengths(_sample(toxic[g::groups], GROUP_BYTES))
+        votes.update(w for w in shared if length(w) < least[w])
+    found = [w for w in shared if votes[w] >= MIN_VOTES * groups]
+    return sorted(found, key=lambda w: (total[w], w))
 
 
 @dataclass(frozen=True)
@@ -76,23 +84,21 @@ class ToxicityModel:
     curve: tuple[float, ...]
 
     def evidence(self, texts: Iterable[str | None]) -> np.ndarray:
-        """Per text: 1, the mean of its three largest savings, and the log of its number of toxic windows."""
-        ordinary, toxic = _compressor(self.ordinary), _compressor(self.toxic)
+        """Per text: 1 and the logs of its numbers of weakly and of strongly toxic windows."""
+        ordinary, toxic = _lengths(self.ordinary), _lengths(self.toxic)
         saved: dict[bytes, int] = {}
         rows = []
         for text in texts:
-            top, count = [0, 0, 0], 0
+            weak = strong = 0
             for w in windows(text):
                 d = saved.get(w)
                 if d is None:
                     if len(saved) >= MEMORY:
                         saved.clear()
-                    d = saved[w] = len(ordinary.compress(w)) - len(toxic.compress(w))
-                if d >= MIN_SAVED:
-                    count += 1
-                    if d > top[0]:
-                        top = sorted([d, *top[1:]])
-            rows.append((1.0, sum(top) / 3, np.log1p(count)))
+                    d = saved[w] = ordinary(w) - toxic(w)
+                weak += d >= WEAK
+                strong += d >= STRONG
+            rows.append((1.0, np.log1p(weak), np.log1p(strong)))
         return np.array(rows).reshape(-1, 3)
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
@@ -113,23 +119,16 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, ..
 def train(samples: list[tuple[str | None, int]]) -> ToxicityModel:
     """Fit on (text, label) samples, label 1 being toxic.  Without any of one label, all texts are ordinary.
 
-    Every other sample builds the dictionaries and the rest calibrate the curve,
-    which so sees words that the dictionaries may lack.
+    Of each label, three of four samples build the dictionaries and the rest
+    calibrate the curve, which so sees words that the dictionaries may lack.
     """
-    words = [(windows(text), int(label)) for text, label in samples]
-    toxic, ordinary = ([w for w, y in words[::2] if y == label] for label in (1, 0))
-    held, lacking = _text_counts(toxic), _text_counts(ordinary)
-    typical = {g for g, n in held.items() if n >= min(MIN_TEXTS, len(toxic))
-               and n / len(toxic) >= MIN_RATIO * (lacking[g] + 1) / (len(ordinary) + 1)}
-    parts: Counter = Counter()
-    for w in (w for text in toxic for w in text):
-        if at := [i for i in range(len(w) - GRAM + 1) if w[i:i + GRAM] in typical]:
-            parts[w[at[0]:at[-1] + GRAM]] += 1
-    model = ToxicityModel(_dictionary(Counter(w for text in ordinary for w in text), ORDINARY_BYTES),
-                          _dictionary(parts, TOXIC_BYTES), (-30.0, 0.0, 0.0))
-    rest = samples[1::2]
-    labels = np.array([y for _, y in rest], float)
-    if not parts or len(set(labels)) < 2:
+    toxic, ordinary = ([text for text, y in samples if y == label] for label in (1, 0))
+    known = [[windows(text) for i, text in enumerate(texts) if i % 4 != 3] for texts in (toxic, ordinary)]
+    typical = _typical(*known) if toxic and ordinary else []
+    model = ToxicityModel(_sample(known[1], ORDINARY_BYTES), b"".join(typical)[-TOXIC_BYTES:], (-30.0, 0.0, 0.0))
+    rest = [(text, label) for texts, label in ((toxic, 1.0), (ordinary, 0.0)) for text in texts[3::4]]
+    labels = np.array([y for _, y in rest])
+    if not typical or len(set(labels)) < 2:
         return model
     return ToxicityModel(model.ordinary, model.toxic, _fit_curve(model.evidence([t for t, _ in rest]), labels))
 
