@@ -15,14 +15,35 @@ from pyspark.sql import functions as F
 
 from minecart.llm.expressions import read_table
 
-# One-line notices and the licence each one names.
-NOTICES = {
-    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
-    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
-    "Released under the MIT License.": "MIT",
-    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+# How a notice may name each licence.
+TITLES = {
+    "0BSD": ["BSD Zero Clause License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "Artistic-1.0-Perl": ["Artistic License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
+    "MIT": ["MIT License", "MIT"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
 }
 
+# What a notice says before the name of the licence.
+PHRASES = ["Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under",
+           "This project is licensed under", "This software is licensed under", "This program is licensed under",
+           "This project is licensed under the terms of", "License:", "SPDX-License-Identifier:"]
+
 # Spellings that count as the same word, in lower case.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
@@ -31,7 +52,10 @@ SPELLINGS = {
 }
 
 # A line that only states a copyright.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright\b[^\n]*?(?:\(c\)|\x{A9}|\d{4}|<year>)|\(c\)|\x{A9})[^\n]*$|^\W*all rights reserved\W*$"
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright\b[^\n]*?(?:\(c\)|\x{A9}|\d{4}|<year>|\[year\]|\[yyyy\])|\(c\)|\x{A9})[^\n]*$|^\W*all rights reserved\W*$"
+
+# A title above a licence: a first line that names a licence and isn't a sentence.
+TITLE_LINE = r"(?i)\A\s*(?=[^\n]*licen[cs]e)[^\n]{0,80}[^\n.:]\n(?=\s*\S)"
 
 
 def canonical(text: Column) -> Column:
@@ -44,11 +68,18 @@ def canonical(text: Column) -> Column:
     return F.trim(words)
 
 
+def untitled(text: Column) -> Column:
+    """An entire text without a licence's title."""
+    return F.regexp_replace(text, TITLE_LINE, "")
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in licence texts and notices: (licence, text)."""
+    """The built-in licence texts and one-line notices: (licence, text)."""
     files = [f for f in resources.files("minecart.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")]
     rows = [(f.name[:-4], f.read_text()) for f in sorted(files, key=lambda f: f.name)]
-    return spark.createDataFrame(rows + [(name, notice) for notice, name in NOTICES.items()], "licence string, text string")
+    rows += [(name, f"{phrase} {article}{title}") for name, titles in TITLES.items() for title in [name, *titles]
+             for phrase in PHRASES for article in ("", "the ")]
+    return spark.createDataFrame(rows, "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -59,9 +90,9 @@ def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     have one canonical text, the first name counts.  Null and empty texts have
     no licence, and rows that repeat a key are one.  Only digests are joined.
     """
-    digests = (known.select("licence", canonical(F.col("text")).alias("words")).filter("words != ''")
+    digests = (known.select("licence", canonical(untitled(F.col("text"))).alias("words")).filter("words != ''")
                .groupBy(F.sha2("words", 256).alias("digest")).agg(F.min("licence").alias("name")))
-    whole = F.struct(F.lit(True).alias("entire"), F.col(text).alias("part"))
+    whole = F.struct(F.lit(True).alias("entire"), untitled(F.col(text)).alias("part"))
     lines = F.transform(F.filter(F.split(F.col(text), r"\R", -1), lambda x: F.rlike(x, F.lit(r"\p{L}"))),
                         lambda x: F.struct(F.lit(False).alias("entire"), x.alias("part")))
     parts = (docs.select(F.col(key), F.explode(F.concat(F.array(whole), lines)).alias("p"))
