@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from minecart.functions.time import CUTOFF, days_before, ts_lit
 from minecart.operators.graph import connected_components, pagerank
+from minecart.operators.pairs import shared_groups
 from minecart.operators.ranking import top_n_per_group, with_totals
 from minecart.operators.sessions import assign_sessions
 from minecart.sources.events import valid_events
 from minecart.sources.tables import Tables
 
-# Sessions with more distinct goods than this are split into hash chunks of
-# about this size before pairs are formed, so one task never expands a
-# crawler's session on its own.
-PAIR_CHUNK = 500
+SESSION = ["member_id", "session_start"]
 
 
 def session_goods(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
@@ -27,52 +25,18 @@ def session_goods(spark: SparkSession, base: str, gap_minutes: int = 30) -> Data
     return assign_sessions(ev, gap_minutes).select("member_id", "session_start", "goods_id").distinct()
 
 
-def pair_sessions(sg: DataFrame, min_sessions: int = 2, chunk: int = PAIR_CHUNK) -> DataFrame:
-    """Unordered goods pairs (goods_a < goods_b) with the number of sessions
-    holding both, where that is at least ``min_sessions``.
-
-    Goods in fewer sessions are dropped before pairs are formed: most goods
-    are, and none of their pairs could be common enough.
-
-    A session's goods are hashed into ceil(k / chunk) chunks; chunk pairs
-    (i <= j) are joined as separate keys, so the pairs of a session with k
-    goods are formed in tasks of at most chunk * chunk pairs.  Each unordered
-    pair is formed exactly once per session and then counted with a map-side
-    partial aggregation.
-    """
-    sid = ["member_id", "session_start"]
-    common = sg.groupBy("goods_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_sessions)
-    sg = sg.join(common, "goods_id", "left_semi")
-    size = sg.groupBy(*sid).agg(F.count(F.lit(1)).alias("_k"))
-    tagged = (sg.join(size.filter(F.col("_k") >= 2), sid)
-              .withColumn("_c", F.ceil(F.col("_k") / chunk).cast("int"))
-              .withColumn("_part", F.pmod(F.xxhash64("goods_id"), F.col("_c")).cast("int")))
-    left = tagged.select(*sid, F.col("goods_id").alias("goods_a"), F.col("_part").alias("_i"),
-                         F.explode(F.sequence(F.col("_part"), F.col("_c") - 1)).alias("_j"))
-    right = tagged.select(*sid, F.col("goods_id").alias("goods_b"), F.col("_part").alias("_j"),
-                          F.explode(F.sequence(F.lit(0), F.col("_part"))).alias("_i"))
-    pairs = (left.join(right, sid + ["_i", "_j"])
-             .filter((F.col("_i") != F.col("_j")) | (F.col("goods_a") < F.col("goods_b")))
-             .select(F.least("goods_a", "goods_b").alias("goods_a"), F.greatest("goods_a", "goods_b").alias("goods_b")))
-    return (pairs.groupBy("goods_a", "goods_b").agg(F.count(F.lit(1)).alias("n_sessions"))
-            .filter(F.col("n_sessions") >= min_sessions))
-
-
 def item_cooccurrence(spark: SparkSession, base: str, min_sessions: int = 2) -> DataFrame:
     """Goods pairs that share at least ``min_sessions`` sessions."""
-    return pair_sessions(session_goods(spark, base), min_sessions)
+    pairs = shared_groups(session_goods(spark, base), SESSION, "goods_id", min_sessions)
+    return pairs.select(F.col("a").alias("goods_a"), F.col("b").alias("goods_b"), F.col("n").alias("n_sessions"))
 
 
 def similar_goods(sg: DataFrame, top: int = 20, min_sessions: int = 2) -> DataFrame:
     """Top ``top`` goods per goods by session cosine n(a,b) / sqrt(n(a) n(b))."""
-    n = sg.groupBy("goods_id").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = pair_sessions(sg, min_sessions)
-    both = (pairs.select(F.col("goods_a").alias("goods_id"), F.col("goods_b").alias("similar_goods_id"), "n_sessions")
-            .union(pairs.select(F.col("goods_b").alias("goods_id"), F.col("goods_a").alias("similar_goods_id"), "n_sessions")))
-    na = n.select(F.col("goods_id"), F.col("_n").alias("_na"))
-    nb = n.select(F.col("goods_id").alias("similar_goods_id"), F.col("_n").alias("_nb"))
-    sim = (both.join(na, "goods_id").join(nb, "similar_goods_id")
-           .select("goods_id", "similar_goods_id", (F.col("n_sessions") / F.sqrt(F.col("_na") * F.col("_nb"))).alias("sim")))
+    pairs = shared_groups(sg, SESSION, "goods_id", min_sessions)
+    ways = F.array(*[F.struct(F.col(x).alias("goods_id"), F.col(y).alias("similar_goods_id")) for x, y in ("ab", "ba")])
+    sim = (pairs.select((F.col("n") / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("sim"), F.explode(ways).alias("way"))
+           .select("way.*", "sim"))
     return (top_n_per_group(sim, "goods_id", [F.col("sim").desc(), F.col("similar_goods_id").asc()], top)
             .select("goods_id", "rank", "similar_goods_id", "sim"))
 
