@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime, timedelta
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -117,13 +118,23 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _gathered(samples: DataFrame) -> DataFrame:
+    """Keep samples to learn from in one part per core.
+
+    Boosted trees take hundreds of short jobs, each with a task for every part
+    whose result goes to the driver, so small parts cost more than the learning.
+    """
+    parts = samples.sparkSession.sparkContext.defaultParallelism
+    return _persisted(samples.repartition(parts, "member_id").sortWithinPartitions("sample_id"))
+
+
 # ---------------------------------------------------------------- purchase classifier
 
 def classify(spark: SparkSession, base: str, family: str = "gbt", cutoff: datetime = CUTOFF) -> DataFrame:
     """Probability of purchase for every test sample from a classifier of
     the chosen family trained on labelled train samples."""
     table = sample_model_table(spark, base, cutoff)
-    model = classifier(family).fit(train_rows(table))
+    model = classifier(family).fit(_gathered(train_rows(table)))
     test = table.filter(F.col("split") == "test")
     return (_scores(model, test, "probability")
             .select("sample_id", "probability", (F.col("probability") >= 0.5).cast("int").alias("predicted")))
@@ -141,13 +152,16 @@ def out_of_fold_scores(table: DataFrame, family: str = "gbt", label: str = "labe
                        features: list[str] | None = None, name: str = "oof_score", **params) -> DataFrame:
     """Score every row of ``table`` by a model fitted on the other folds.
 
-    One distributed fit per fold; a row's score never depends on the labels
-    of its own fold.
+    One distributed fit per fold, all side by side; a row's score never
+    depends on the labels of its own fold.
     """
-    parts = []
-    for k in range(N_FOLDS):
+    @inheritable_thread_target(table.sparkSession)
+    def scored(k: int) -> DataFrame:
         model = classifier(family, label, features, **params).fit(table.filter(F.col("fold") != k))
-        parts.append(_scores(model, table.filter(F.col("fold") == k), name))
+        return _scores(model, table.filter(F.col("fold") == k), name)
+
+    with ThreadPool(N_FOLDS) as pool:
+        parts = pool.map(scored, range(N_FOLDS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -157,7 +171,7 @@ def out_of_fold_scores(table: DataFrame, family: str = "gbt", label: str = "labe
 def out_of_fold_predict(spark: SparkSession, base: str, family: str = "gbt",
                         cutoff: datetime = CUTOFF) -> DataFrame:
     """Out-of-fold purchase score of every labelled train sample."""
-    train = _persisted(train_rows(sample_model_table(spark, base, cutoff)))
+    train = _gathered(train_rows(sample_model_table(spark, base, cutoff)))
     return out_of_fold_scores(train, family).select("sample_id", "fold", "oof_score")
 
 
@@ -172,7 +186,7 @@ def stacking(spark: SparkSession, base: str, bases: tuple[str, ...] = STACK_BASE
     test samples carry the scores of base models fitted on all train samples.
     """
     table = sample_model_table(spark, base, cutoff)
-    train = _persisted(train_rows(table))
+    train = _gathered(train_rows(table))
     test = table.filter(F.col("split") == "test")
     oof = train.select("sample_id", "fold", "label")
     for fam in bases:
@@ -189,7 +203,7 @@ def stacking_check(spark: SparkSession, base: str, bases: tuple[str, ...] = STAC
                    holdout_fold: int = 0, cutoff: datetime = CUTOFF) -> dict[str, float | None]:
     """AUC of each base model and of the meta model on a fold the meta model
     did not see; the base scores there are out-of-fold scores."""
-    train = _persisted(train_rows(sample_model_table(spark, base, cutoff)))
+    train = _gathered(train_rows(sample_model_table(spark, base, cutoff)))
     oof = train.select("sample_id", "fold", "label")
     for fam in bases:
         oof = oof.join(out_of_fold_scores(train, fam, name=f"s_{fam}").select("sample_id", f"s_{fam}"),
@@ -218,8 +232,8 @@ def adversarial_validation(spark: SparkSession, base: str, cutoff: datetime = CU
     all samples is reported as the main source of drift.  ``params`` are
     settings of the trees.
     """
-    table = _persisted(sample_model_table(spark, base, cutoff)
-                       .withColumn("is_test", (F.col("split") == "test").cast("double")))
+    table = _gathered(sample_model_table(spark, base, cutoff)
+                      .withColumn("is_test", (F.col("split") == "test").cast("double")))
     oof = out_of_fold_scores(table, "gbt", label="is_test", name="score", **params)
     auc = auc_with_ties(oof, label="is_test").first()["auc"]
     weights: dict[str, float] = {}
@@ -235,7 +249,7 @@ def adversarial_validation(spark: SparkSession, base: str, cutoff: datetime = CU
 def feature_importance(spark: SparkSession, base: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Features of the purchase classifier ranked by boosted-tree importance
     (share of impurity reduction, summing to one)."""
-    table = train_rows(sample_model_table(spark, base, cutoff))
+    table = _gathered(train_rows(sample_model_table(spark, base, cutoff)))
     ranked = _importances(classifier("gbt").fit(table), MODEL_FEATURES)
     rows = [(name, weight, i + 1) for i, (name, weight) in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
@@ -257,7 +271,7 @@ def hyperparameter_search(spark: SparkSession, base: str, grid=SEARCH_GRID,
     Each setting is scored by the AUC of its out-of-fold scores over all
     labelled train samples; the best setting has rank 1.
     """
-    train = _persisted(train_rows(sample_model_table(spark, base, cutoff)))
+    train = _gathered(train_rows(sample_model_table(spark, base, cutoff)))
     rows = []
     for family, params in grid:
         oof = out_of_fold_scores(train, family, name="score", **params)
@@ -294,7 +308,7 @@ SUBMISSION_FEATURES = [*MODEL_FEATURES, "m_paid_trades", "m_paid_spend"]
 
 
 def _submission_scores(table: DataFrame, family: str) -> DataFrame:
-    model = classifier(family, features=SUBMISSION_FEATURES).fit(train_rows(table))
+    model = classifier(family, features=SUBMISSION_FEATURES).fit(_gathered(train_rows(table)))
     test = table.filter(F.col("split") == "test").select(
         "sample_id", *SUBMISSION_FEATURES)
     return _scores(model, test).select("sample_id", "score")
@@ -327,7 +341,7 @@ def submission_report(table: DataFrame, family: str = "gbt", holdout_fold: int =
                           F.count_if((F.col("fold") == holdout_fold) & (F.col("label") == 1)).alias("n_positive"))
     if train.isEmpty():
         return counts.withColumn("auc", F.lit(None).cast("double"))
-    scores = _scores(classifier(family, features=SUBMISSION_FEATURES).fit(train), held)
+    scores = _scores(classifier(family, features=SUBMISSION_FEATURES).fit(_gathered(train)), held)
     return settled(with_totals(counts, auc_with_ties(scores)))
 
 
