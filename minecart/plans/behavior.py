@@ -343,12 +343,15 @@ def pair_hours_since(last_time: str = "last_time", cutoff: datetime = CUTOFF):
 
 # ---------------------------------------------------------------- sketches
 
-def approx_distinct_members(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct members per goods from mergeable HyperLogLog++
-    sketches (relative standard deviation ``rsd``); no exact distinct set is
-    ever shuffled."""
+def approx_distinct_members(spark: SparkSession, base: str, lg_registers: int = 14) -> DataFrame:
+    """Estimated distinct members per goods from mergeable HyperLogLog sketches
+    of 2^``lg_registers`` registers; no exact distinct set is ever shuffled.
+
+    The sketch of a goods with few members is a short list, so memory follows
+    the members seen and not the number of goods times all registers.
+    """
     return (_events(spark, base).groupBy("goods_id")
-            .agg(F.approx_count_distinct("member_id", rsd).alias("n_members")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_registers)).alias("n_members")))
 
 
 def approx_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
