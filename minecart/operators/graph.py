@@ -31,6 +31,10 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     norm = (edges.join(out_w, src).select(F.col(src).alias("_a"), F.col(dst).alias("_b"),
                                           (F.col(weight) / F.col("_W")).alias("_p"))
             .checkpoint(eager=True))
+    # Kept by source in as many parts as a join has, so that only ranks and flows move in each iteration.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = norm.repartition(parts, "_a").persist()
+    kept.count()
     nodes = (norm.select(F.col("_a").alias("node")).union(norm.select(F.col("_b").alias("node")))
              .distinct())
     has_out = out_w.select(F.col(src).alias("node"), F.lit(True).alias("_out"))
@@ -41,7 +45,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     held = [ranks]
     for i in range(1, max_iter + 1):
         dangling = ranks.filter(~F.col("_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_D"))
-        flow = (ranks.join(norm, ranks["node"] == norm["_a"])
+        flow = (ranks.join(kept, ranks["node"] == kept["_a"])
                 .groupBy(F.col("_b").alias("node")).agg(F.sum(F.col("rank") * F.col("_p")).alias("_in")))
         new = (with_totals(nodes.join(flow, "node", "left"), dangling)
                .select("node", "_out", ((1 - damping) / n + damping * (F.coalesce("_in", F.lit(0.0)) + F.col("_D") / n))
@@ -61,6 +65,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         ranks = new
         if delta < tol:
             break
+    kept.unpersist()
     return ranks.select("node", "rank")
 
 
