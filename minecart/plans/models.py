@@ -118,14 +118,21 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _gathered(samples: DataFrame) -> DataFrame:
-    """Keep samples to learn from in one part per core.
+#: Samples in a part, about, from which learning takes longer than starting its task.
+PART_ROWS = 200_000
+
+
+def _gathered(samples: DataFrame, fits: int = 1) -> DataFrame:
+    """Keep samples to learn from in one part per core, or fewer where ``fits`` models learn side by side.
 
     Boosted trees take hundreds of short jobs, each with a task for every part
     whose result goes to the driver, so small parts cost more than the learning.
     """
     parts = samples.sparkSession.sparkContext.defaultParallelism
-    return _persisted(samples.repartition(parts, "member_id").sortWithinPartitions("sample_id"))
+    kept = _persisted(samples.repartition(parts, "member_id").sortWithinPartitions("sample_id"))
+    if fits == 1:
+        return kept
+    return kept.coalesce(min(parts, max(-(-parts // fits), -(-kept.count() // PART_ROWS))))
 
 
 # ---------------------------------------------------------------- purchase classifier
@@ -186,7 +193,7 @@ def stacking(spark: SparkSession, base: str, bases: tuple[str, ...] = STACK_BASE
     test samples carry the scores of base models fitted on all train samples.
     """
     table = sample_model_table(spark, base, cutoff)
-    train = _gathered(train_rows(table))
+    train = _gathered(train_rows(table), N_FOLDS)
     test = table.filter(F.col("split") == "test")
     oof = train.select("sample_id", "fold", "label")
     for fam in bases:
@@ -203,7 +210,7 @@ def stacking_check(spark: SparkSession, base: str, bases: tuple[str, ...] = STAC
                    holdout_fold: int = 0, cutoff: datetime = CUTOFF) -> dict[str, float | None]:
     """AUC of each base model and of the meta model on a fold the meta model
     did not see; the base scores there are out-of-fold scores."""
-    train = _gathered(train_rows(sample_model_table(spark, base, cutoff)))
+    train = _gathered(train_rows(sample_model_table(spark, base, cutoff)), N_FOLDS)
     oof = train.select("sample_id", "fold", "label")
     for fam in bases:
         oof = oof.join(out_of_fold_scores(train, fam, name=f"s_{fam}").select("sample_id", f"s_{fam}"),
@@ -233,7 +240,7 @@ def adversarial_validation(spark: SparkSession, base: str, cutoff: datetime = CU
     settings of the trees.
     """
     table = _gathered(sample_model_table(spark, base, cutoff)
-                      .withColumn("is_test", (F.col("split") == "test").cast("double")))
+                      .withColumn("is_test", (F.col("split") == "test").cast("double")), N_FOLDS)
     oof = out_of_fold_scores(table, "gbt", label="is_test", name="score", **params)
     auc = auc_with_ties(oof, label="is_test").first()["auc"]
     weights: dict[str, float] = {}
@@ -271,7 +278,7 @@ def hyperparameter_search(spark: SparkSession, base: str, grid=SEARCH_GRID,
     Each setting is scored by the AUC of its out-of-fold scores over all
     labelled train samples; the best setting has rank 1.
     """
-    train = _gathered(train_rows(sample_model_table(spark, base, cutoff)))
+    train = _gathered(train_rows(sample_model_table(spark, base, cutoff)), N_FOLDS)
     rows = []
     for family, params in grid:
         oof = out_of_fold_scores(train, family, name="score", **params)

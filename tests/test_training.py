@@ -16,6 +16,14 @@ def test_models_learn_from_one_part_per_core(spark, sf0001, monkeypatch):
     assert scores.filter("oof_score between 0 and 1").count() == scores.select("sample_id").distinct().count() > 0
 
 
+def test_settings_compared_side_by_side_share_the_cores(spark, sf0001, monkeypatch):
+    parts, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    found = models.hyperparameter_search(spark, sf0001, grid=[("linear", {"regParam": 0.1})]).collect()
+    assert parts == [-(-spark.sparkContext.defaultParallelism // models.N_FOLDS)] * models.N_FOLDS
+    assert len(found) == 1 and 0 <= found[0].cv_auc <= 1
+
+
 def test_distinct_members_use_sketches_that_grow_with_them(spark, sf0001):
     plan = behavior.approx_distinct_members(spark, sf0001)._jdf.queryExecution().toString()
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
