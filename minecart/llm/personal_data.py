@@ -31,8 +31,6 @@ from minecart.llm.secrets import span_list
 from minecart.session import settled
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Documents that the trees learn from, about.
-SAMPLE = 20_000
 #: Share of true examples that held-out candidates above a threshold must have.
 PURITY = 0.95
 TREES, DEPTH = 15, 4
@@ -200,16 +198,14 @@ def _as_arrays(model: GBTClassificationModel, thresholds: list[float]) -> SpanMo
     return SpanModel(tests, limits, leaves, thresholds)
 
 
-def fit_span_model(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> SpanModel | None:
-    """Train on about ``sample`` of the documents, chosen by a hash; None if they hold no example.
+def fit_span_model(docs: DataFrame, text: str = "text") -> SpanModel | None:
+    """Train on all documents; None if they hold no example.
 
     A quarter of the texts is held out to find the thresholds.  Kinds without
     a held-out example get none, so only strict formats find them.
     """
-    rows = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.xxhash64("*").alias("hash"))
-    share = min(1.0, sample / max(1, docs.count()))
-    chosen = rows.filter(F.pmod("hash", F.lit(1_000_000)) < int(share * 1_000_000))
-    examples = (chosen.select(F.pmod(F.xxhash64("text"), F.lit(4)).alias("part"), F.explode(_examples("text")).alias("e"))
+    rows = docs.select(F.coalesce(text, F.lit("")).alias("text"))
+    examples = (rows.select(F.pmod(F.xxhash64("text"), F.lit(4)).alias("part"), F.explode(_examples("text")).alias("e"))
                 .select("part", "e.label", array_to_vector("e.features").alias("features"))
                 .transform(settled).coalesce(docs.sparkSession.sparkContext.defaultParallelism))
     train = examples.filter("part > 0")

@@ -67,6 +67,16 @@ def test_learned_spans_and_redaction(spark):
         assert text[i] == expected
 
 
+def test_trees_learn_from_every_text(spark, monkeypatch):
+    """Many made-up addresses: none is left out of the examples, but for the quarter that is held out."""
+    seen, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
+    docs = spark.range(25_000).selectExpr("id as doc_id", "concat('write to joe', id, '@mail.example.com') as text")
+    personal_data.fit_span_model(docs)
+    learned = docs.filter("pmod(xxhash64(text), 4) > 0 and text like '%@%'").count()
+    assert learned > 18_000 and seen[0] >= learned
+
+
 def test_without_examples(spark, scratch_dir):
     spark.createDataFrame([(1, "call 5551234 now"), (2, None)], "doc_id long, text string").write.parquet(f"{scratch_dir}/a/documents.parquet")
     rows = personal_data.personal_data_report(spark, f"{scratch_dir}/a").collect()
