@@ -5,6 +5,9 @@ the whole table.  A crawler's session can hold a tenth of the catalog, so the
 pairs of the largest groups are never formed.  These groups get a bit each;
 an item's bits tell which of them hold it, and the bits that two items have in
 common count their shared large groups.
+
+Each group is kept as one row with a list of its items, and pairs are formed
+from that row, so that only the pairs themselves are shuffled.
 """
 
 from __future__ import annotations
@@ -22,45 +25,48 @@ LARGE, BITS = 1000, 640
 COMPARED_IN = 200
 
 
-def _marks(rows: DataFrame, group: list[str], item: str, groups: DataFrame, words: int) -> DataFrame:
-    """Items of the numbered ``groups`` with a bit for each group that holds them, in columns _m0, _m1, ..."""
+def _marks(numbered: DataFrame, words: int) -> DataFrame:
+    """Items of the ``numbered`` groups with a bit for each group that holds them, in columns _m0, _m1, ..."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bit") % 64)
-    held = rows.join(F.broadcast(groups), group)
-    return held.groupBy(item).agg(*[F.coalesce(F.bit_or(F.when(F.floor(F.col("_bit") / 64) == w, bit)), F.lit(0).cast("long")).alias(f"_m{w}")
-                                    for w in range(words)], F.count("*").alias("_held"))
+    held = numbered.select("_bit", F.explode("_items").alias("_item"))
+    return held.groupBy("_item").agg(*[F.coalesce(F.bit_or(F.when(F.floor(F.col("_bit") / 64) == w, bit)), F.lit(0).cast("long")).alias(f"_m{w}")
+                                       for w in range(words)], F.count("*").alias("_held"))
 
 
 def shared_groups(rows: DataFrame, group: list[str], item: str, least: int = 2, large: int = LARGE) -> DataFrame:
     """Pairs of items that at least ``least`` groups hold both of.
 
-    ``rows`` are distinct (``group``, ``item``).  Returns (a, b, n_a, n_b, n)
-    with a < b: the groups that hold a, b and both.  Items in fewer groups are
-    dropped before pairs are formed, as none of their pairs could count.
+    ``rows`` hold (``group``, ``item``); repeats count once.  Returns (a, b,
+    n_a, n_b, n) with a < b: the groups that hold a, b and both.
     """
-    rows = settled(rows.select(*group, item))
-    largest = (rows.groupBy(*group).agg(F.count("*").alias("_k")).filter(F.col("_k") > large)
-               .orderBy(F.col("_k").desc(), *group).limit(BITS))
-    numbered = settled(largest.select(*group, (F.row_number().over(Window.orderBy(F.col("_k").desc(), *group)) - 1).alias("_bit")))
+    sets = settled(rows.groupBy(*group).agg(F.array_sort(F.collect_set(item)).alias("_items"))
+                   .select(F.monotonically_increasing_id().alias("_group"), "_items"))
+    size = F.size("_items")
+    largest = sets.filter(size > large).select("_group", size.alias("_k")).orderBy(F.col("_k").desc(), "_group").limit(BITS)
+    numbered = settled(largest.select("_group", (F.row_number().over(Window.orderBy(F.col("_k").desc(), "_group")) - 1).alias("_bit")))
     words = -(-numbered.count() // 64)
-    items = rows.groupBy(item).agg(F.count("*").alias("_n")).filter(F.col("_n") >= least)
+    items = sets.select(F.explode("_items").alias("_item")).groupBy("_item").agg(F.count("*").alias("_n"))
+    small = sets
     if words:
-        marks = settled(_marks(rows, group, item, numbered, words))
-        items = items.join(marks, item, "left").fillna(0, marks.columns[1:])
-        rows = rows.join(F.broadcast(numbered), group, "left_anti")
+        marks = settled(_marks(sets.join(F.broadcast(numbered), "_group"), words))
+        small = sets.join(F.broadcast(numbered), "_group", "left_anti")
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*[c for c in group if c in df.columns], F.col(item).alias(name), F.col("_n").alias(f"n_{name}"),
-                         *[F.col(f"_m{w}").alias(f"_{name}{w}") for w in range(words)])
+    def side(name: str, held: int = 1) -> DataFrame:
+        return marks.filter(F.col("_held") >= held).select(F.col("_item").alias(name), *[F.col(f"_m{w}").alias(f"_{name}{w}") for w in range(words)])
 
     common: Column = reduce(lambda x, y: x + y, [F.bit_count(F.col(f"_a{w}").bitwiseAND(F.col(f"_b{w}"))) for w in range(words)],
                             F.lit(0))
-    key = ["a", "b", "n_a", "n_b"]
-    formed = rows.join(items, item)
-    # Pairs that large groups alone make frequent enough come from below with their count.
-    pairs = (side(formed, "a").join(side(formed, "b"), group).filter("a < b")
-             .select(*key, F.lit(1).alias("_one"), F.when(common < least, common).otherwise(0).alias("_large")))
+    formed = (small.filter(size > 1).select("_items", F.posexplode("_items").alias("_place", "a"))
+              .select("a", F.explode(F.slice("_items", F.col("_place") + 2, size)).alias("b")))
     if words:
-        often = settled(items.filter(F.col("_held") >= least))
-        pairs = pairs.union(side(often.repartition(COMPARED_IN, item), "a").join(F.broadcast(side(often, "b")), (F.col("a") < F.col("b")) & (common >= least))
-                            .select(*key, F.lit(0), common))
-    return pairs.groupBy(*key).agg((F.sum("_one") + F.max("_large")).alias("n")).filter(F.col("n") >= least)
+        alone = side("a", least).repartition(COMPARED_IN, "a").join(
+            F.broadcast(side("b", least)), (F.col("a") < F.col("b")) & (common >= least))
+        # Pairs that large groups alone make frequent enough come from there with their count.
+        known = formed.join(F.broadcast(side("a")), "a", "left").join(F.broadcast(side("b")), "b", "left")
+        pairs = (known.select("a", "b", F.lit(1).alias("_one"), F.when(common < least, common).otherwise(0).alias("_large"))
+                 .union(alone.select("a", "b", F.lit(0), common)))
+        counted = pairs.groupBy("a", "b").agg((F.sum("_one") + F.max("_large")).alias("n"))
+    else:
+        counted = formed.groupBy("a", "b").agg(F.count("*").alias("n"))
+    return (counted.filter(F.col("n") >= least).join(items.select(F.col("_item").alias("a"), F.col("_n").alias("n_a")), "a")
+            .join(items.select(F.col("_item").alias("b"), F.col("_n").alias("n_b")), "b").select("a", "b", "n_a", "n_b", "n"))

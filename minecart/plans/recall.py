@@ -13,21 +13,21 @@ from minecart.operators.graph import connected_components, pagerank
 from minecart.operators.pairs import shared_groups
 from minecart.operators.ranking import top_n_per_group, with_totals
 from minecart.operators.sessions import assign_sessions
-from minecart.sources.events import valid_events
+from minecart.sources.events import event_times, valid_events
 from minecart.sources.tables import Tables
 
 SESSION = ["member_id", "session_start"]
 
 
-def session_goods(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
-    """Distinct (member_id, session_start, goods_id) of all valid events."""
-    ev = valid_events(Tables(spark, base).behavior_log)
-    return assign_sessions(ev, gap_minutes).select("member_id", "session_start", "goods_id").distinct()
+def session_goods(log: DataFrame, cutoff: datetime = CUTOFF, gap_minutes: int = 30) -> DataFrame:
+    """(member_id, session_start, goods_id) of all valid events before ``cutoff``; goods seen again repeat."""
+    sessions = assign_sessions(event_times(log, end=cutoff), gap_minutes, order_col="goods_id")
+    return sessions.select("member_id", "session_start", "goods_id")
 
 
 def item_cooccurrence(spark: SparkSession, base: str, min_sessions: int = 2) -> DataFrame:
     """Goods pairs that share at least ``min_sessions`` sessions."""
-    pairs = shared_groups(session_goods(spark, base), SESSION, "goods_id", min_sessions)
+    pairs = shared_groups(session_goods(Tables(spark, base).behavior_log), SESSION, "goods_id", min_sessions)
     return pairs.select(F.col("a").alias("goods_a"), F.col("b").alias("goods_b"), F.col("n").alias("n_sessions"))
 
 
@@ -43,7 +43,7 @@ def similar_goods(sg: DataFrame, top: int = 20, min_sessions: int = 2) -> DataFr
 
 def itemcf_similarity(spark: SparkSession, base: str) -> DataFrame:
     """Twenty most similar goods per goods by session co-occurrence cosine."""
-    return similar_goods(session_goods(spark, base))
+    return similar_goods(session_goods(Tables(spark, base).behavior_log))
 
 
 def itemcf_candidates(spark: SparkSession, base: str, cutoff: datetime = CUTOFF, days: int = 7,
@@ -51,10 +51,10 @@ def itemcf_candidates(spark: SparkSession, base: str, cutoff: datetime = CUTOFF,
     """Per sampled member, goods similar to those touched in the last ``days``
     days, scored by summed similarity; touched goods are excluded."""
     t = Tables(spark, base)
-    ev = valid_events(t.behavior_log)
-    sim = similar_goods(assign_sessions(ev).select("member_id", "session_start", "goods_id").distinct())
+    sim = similar_goods(session_goods(t.behavior_log))
     members = t.samples.select("member_id").distinct()
-    touched = (ev.filter((F.col("event_time") >= ts_lit(days_before(cutoff, days))) & (F.col("event_time") < ts_lit(cutoff)))
+    touched = (event_times(t.behavior_log)
+               .filter((F.col("event_time") >= ts_lit(days_before(cutoff, days))) & (F.col("event_time") < ts_lit(cutoff)))
                .select("member_id", "goods_id").distinct().join(members, "member_id"))
     return like_touched(touched, sim, top)
 

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from minecart.functions.time import CUTOFF, days_before, hours_between, ts_lit
 from minecart.operators.ranking import global_row_number, top_n_per_group
-from minecart.operators.sessions import assign_sessions
 from minecart.plans.models import classifier, positive_probability
-from minecart.plans.recall import like_touched, similar_goods
+from minecart.plans.recall import like_touched, session_goods, similar_goods
 from minecart.plans.samples import N_FOLDS, member_folds, train_rows
 from minecart.session import settled
-from minecart.sources.events import ACTIONS, coded_events, valid_events
+from minecart.sources.events import ACTIONS, coded_events
 from minecart.sources.tables import Tables
 
 # Candidates per member from its own history, from similar goods and from popular goods.
@@ -65,8 +64,7 @@ def member_candidates(t: Tables, cutoff: datetime) -> tuple[DataFrame, DataFrame
     visitors = (t.goods.select("goods_id").join(pairs.filter("n_recent > 0").groupBy("goods_id").agg(F.count("*").alias("n")),
                                                 "goods_id", "left")
                 .select("goods_id", F.coalesce("n", F.lit(0)).alias("visitors")))
-    events = valid_events(t.behavior_log, end=cutoff).select("log_id", "member_id", "goods_id", "event_time")
-    similar = settled(similar_goods(assign_sessions(events).select("member_id", "session_start", "goods_id").distinct()))
+    similar = settled(similar_goods(session_goods(t.behavior_log, cutoff)))
     return pairs, visitors, gather_candidates(t.samples.select("member_id").distinct(), pairs, similar, visitors)
 
 

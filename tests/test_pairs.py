@@ -30,3 +30,9 @@ def test_a_huge_group_forms_no_pairs(spark):
     """One group of 60,000 items has 1.8 billion pairs; only those that a small group repeats are returned."""
     rows = spark.range(60_000).selectExpr("0 as g", "id as i").union(spark.createDataFrame([(1, 5), (1, 9), (1, 70_000), (2, 5)], "g long, i long"))
     assert [tuple(r) for r in shared_groups(rows, ["g"], "i").collect()] == [(5, 9, 3, 2, 2)]
+
+
+def test_repeated_rows_count_once(spark):
+    """Callers need not shuffle their rows to make them distinct."""
+    rows = spark.createDataFrame([(1, 5), (1, 5), (1, 9), (2, 9), (2, 5), (2, 5), (3, 5)], "g long, i long")
+    assert [tuple(r) for r in shared_groups(rows, ["g"], "i").collect()] == [(5, 9, 3, 2, 2)]
